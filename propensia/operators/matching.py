@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_KEY_DOMAIN = 16        # largest domain of a feature used in the cell key
-MAX_CELLS = 20000          # bound on the product of key domains (cell table rows)
+MAX_CELLS = 50000          # bound on the product of key domains (cell table rows)
 MAX_KEY_FEATURES = 12
 CHUNK_ROWS = 2048          # controls per chunk of a cell
 TIE_PLACES = 9
@@ -133,9 +133,9 @@ def _choose_key(controls: DataFrame, n: int) -> list[int]:
     for _, d, i in cand:
         if len(chosen) >= MAX_KEY_FEATURES:
             break
-        if product * (d + 2) <= MAX_CELLS:
+        if product * d <= MAX_CELLS:
             chosen.append(i)
-            product *= d + 2
+            product *= d
     return sorted(chosen)
 
 

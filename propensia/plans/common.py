@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensia.operators.snapshots import TradeLog
 from propensia.sources.extracts import PRODUCT_LOGS, read_extract
 
-# Day numbers of the competition data.
+# Day numbers used by the bank's extracts.
 TRAIN_CUTOFF = 9537     # training cutoff and tenure anchor
 SCORE_CUTOFF = 9568     # scoring cutoff
 RECENCY_ANCHOR = 9448   # observation start, anchor of the recency features

@@ -125,7 +125,7 @@ FROM wm_txn WHERE txn_dt BETWEEN 9448 AND 9537 GROUP BY cust_no
 
 
 def _snapshot_sql(cutoffs: str, label_until_day: int, spine: str = "every") -> str:
-    """Reference SQL for trade-window snapshots at the listed cutoffs."""
+    """SQL stating the trade-window snapshots at the listed cutoffs."""
     lb = "t.txn_dt BETWEEN c.cutoff - 89 AND c.cutoff"
     base = f"""
 SELECT k.cust_no, c.cutoff,

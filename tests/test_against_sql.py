@@ -1,4 +1,4 @@
-"""Each query equals its SQL statement run by DuckDB over the same extracts."""
+"""Each query equals the SQL statement of its result, run by DuckDB over the same extracts."""
 
 import pytest
 
