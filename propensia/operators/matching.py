@@ -266,7 +266,8 @@ def matched_pairs(table: DataFrame, targets: DataFrame, features: Sequence[str],
     fitted :class:`Scaling`.  Returns the pairs and the scaling used.
     """
     from propensia.operators.cohorts import split_by_targets
-    filled = zero_fill(table, features)
+    # Read by the scaling fit, the key choice and both sides of the search.
+    filled = zero_fill(table, features).persist(StorageLevel.MEMORY_AND_DISK)
     if scaled is True:
         scaling = fit_scaling(split_by_targets(filled, targets, key)[0], features)
     elif scaled is False:
