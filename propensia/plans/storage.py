@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from propensia.operators.snapshots import snapshot_features
 from propensia.plans.common import MONTHLY_CUTOFFS, TRAIN_CUTOFF, label_until, wm_log
 from propensia.plans.trades import SNAPSHOT_COLUMNS
-from propensia.session import job_folder, write_text
+from propensia.session import job_folder, storage_root, write_text
 from propensia.sources.extracts import DAY_COLUMNS, SCHEMAS, read_extract
 from propensia.sources.tables import (VersionedTable, as_json_row, committed_parts, folder_key,
                                       move_into_place)
@@ -120,6 +120,7 @@ def refresh_recent_dates(spark: SparkSession, base_dir: str, table_dir: str,
     The stored table starts as the extract.  Only changed or new keys are
     written back, as an upsert by key.
     """
+    storage_root(spark)
     table = VersionedTable(spark, table_dir)
     if not table.exists():
         table.commit(read_extract(spark, base_dir, "recent_dates").select(*RECENT_COLUMNS))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from propensia.operators.snapshots import TradeLog, finish_features, window_aggregates
 from propensia.plans.storage import RECENT_COLUMNS, rejection_reason
+from propensia.session import storage_root
 from propensia.sources.extracts import SCHEMAS
 from propensia.sources.tables import VersionedTable
 
@@ -172,6 +173,7 @@ def stream_recent_dates(spark: SparkSession, start: DataFrame, sources: dict[str
     for x in parts[1:]:
         stream = stream.unionByName(x)
     agg = stream.groupBy("cust_no").agg(*[F.max(c).alias(c) for c in RECENT_COLUMNS[1:]])
+    storage_root(spark)
     table = VersionedTable(spark, f"{out_dir}/table")
     if not table.exists():
         table.commit(start.select(*RECENT_COLUMNS))
