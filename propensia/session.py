@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,15 +60,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, uuid.uuid4().hex)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file calls can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop so any shared filesystem works."""
     jvm = spark.sparkContext._jvm
@@ -119,11 +109,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return sorted(s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p))
-
-
-def environment_path(name: str) -> str:
-    """Read a required folder from the environment."""
-    value = os.environ.get(name)
-    if not value:
-        raise RuntimeError(f"environment variable {name} is not set")
-    return value
