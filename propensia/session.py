@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "propensia",
@@ -34,19 +34,20 @@ def build_session(master: str = "local[*]", app: str = "propensia",
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables, models and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only a local-mode session without one gets a fresh folder under the
-    system temp directory; a cluster session without one is an error,
-    because a machine-local folder would not survive a lost executor.
+    Taken from ``spark.checkpoint.dir``, so every call and every session with
+    the same setting finds the same folder.  A session on one machine without
+    the setting gets a folder of its own, which is then the session's setting;
+    a cluster session without it is an error, because a machine-local folder
+    would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="propensia-")
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -69,18 +70,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write a sibling, then rename it."""
+    """Write a small file atomically: write a sibling, then rename it over the old one.
+
+    The rename replaces the target in one step, so a stop at any point leaves
+    either the old text or the new one, never none.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex)
-    out = fs.create(tmp, True)
+    out = target.getFileSystem(conf).create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, target, overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -109,3 +114,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return sorted(s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p))
+
+
+class Scratch:
+    """Intermediate tables of one run, written to a fresh folder under the storage root.
+
+    A written table cuts the lineage: executors lost later cost a reread, not
+    a recomputation.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self._count = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a table and return a read of it."""
+        self._count += 1
+        path = f"{self.folder}/{self._count:04d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
