@@ -7,14 +7,15 @@ Sketches of parts merge by taking the smaller values, and two registers agree
 about as often as the sets' Jaccard similarity.
 
 1. Documents with equal sets form one class; only its smallest id goes on.
-2. Runs of registers (bands) are bucket keys.  With 32 bands of 4, a pair at
-   similarity 0.75 shares no bucket with a probability of about 5e-6.
+2. Runs of registers (bands) are bucket keys.  With 64 bands of 8, a pair at similarity
+   0.75 shares no bucket in one case of 900, at 0.8 in one of 100,000.
 3. In a bucket, members are compared with a few hubs instead of with each
    other.  Hubs leave the bucket; it is finished when its remaining members lie in one
    component, since no further link could change the result.  A group of g
    near copies so costs about g comparisons, and none is skipped by a limit.
-4. Pairs that the registers' joint likelihood puts well below the threshold are
-   dropped, the rest are compared on their full shingle sets.
+4. Pairs whose sizes or whose registers' lowest bits differ too much are dropped within the
+   join, then those that the registers' joint likelihood puts well below the
+   threshold.  The rest are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,19 +24,19 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.llm.components import connected
 from propensia.llm.words import STEP, mix, shingle_sets, slices
 from propensia.session import Scratch
 
-REGISTERS = 128
-BAND = 4                # registers in a bucket key
+REGISTERS = 512
+BAND = 8                # registers in a bucket key
 BASE = 1.001            # ratio of neighbouring register levels
 SHIFT = 8192            # level of the value 1, so that sparse sets keep levels above 0
 MARGIN = 5.0            # standard errors that an estimate may lie below the threshold
-SPREAD = 16             # growth of the number of hubs for each bucket and pass
+SPREAD = 64             # growth of the number of hubs for each bucket and pass
 
 
 def minima(sets: list[np.ndarray], m: int, spare: float = 3.0) -> np.ndarray:
@@ -104,7 +105,8 @@ def _sketched(batches):
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             pa.array([r.tobytes() for r in levels], pa.binary()),
-        ], names=["doc_id", "n_shingles", "set_key", "levels"])
+            pa.array(list(np.packbits((levels & 1).astype(bool), axis=1).view(np.int64)), pa.list_(pa.int64())),
+        ], names=["doc_id", "n_shingles", "set_key", "levels", "bits"])
 
 
 def _likely(threshold: float):
@@ -144,18 +146,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text")
     sketches = scratch.keep(texts.mapInArrow(
-        _sketched, "doc_id long, n_shingles long, set_key binary, levels binary"))
+        _sketched, "doc_id long, n_shingles long, set_key binary, levels binary, bits array<long>"))
     full = sketches.where("n_shingles > 0")
     classes = scratch.keep(full.groupBy("set_key").agg(F.min("doc_id").alias("id")))
     firsts = scratch.keep(full.join(classes, "set_key").where("doc_id = id")
-                          .select("id", F.col("n_shingles").alias("n"), "levels").dropDuplicates(["id"]))
+                          .select("id", F.col("n_shingles").alias("n"), "levels", "bits").dropDuplicates(["id"]))
 
     width = 2 * BAND
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("levels", width * i + 1, width))
                      for i in range(REGISTERS // BAND)])
     placed = firsts.select("id", F.explode(keys).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    members = scratch.keep(placed.join(shared.where("low < high").select("bucket"), "bucket"))
+    members = scratch.keep(placed.join(shared.where("low < high").select("bucket"), "bucket")
+                           .join(firsts.select("id", "n", "bits"), "id"))
 
     links = _links(texts, firsts, members, percent, scratch)
     joined = sketches.join(classes, "set_key", "left")
@@ -176,7 +179,7 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
     while True:
         named = members.withColumn("component", F.col("id"))
         if groups is not None:
-            named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            named = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         split = (named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .where("x < y").select("bucket"))
         members = scratch.keep(named.join(split, "bucket"))
@@ -184,8 +187,8 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
             return groups
         slot = F.pmod(F.xxhash64("id"), F.lit(hubs_each))
         hubs = scratch.keep(members.groupBy("bucket", slot.alias("slot"))
-                            .agg(F.min(F.struct("id", "component")).alias("hub")).select("bucket", "hub"))
-        pairs = (members.join(hubs, "bucket").where("component <> hub.component")
+                            .agg(F.min(F.struct("id", "component", "n", "bits")).alias("hub")).select("bucket", "hub"))
+        pairs = (members.join(hubs, (members["bucket"] == hubs["bucket"]) & _may_link(percent))
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -195,18 +198,28 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
         found = new if found is None else found.unionByName(new)
         if not new.isEmpty():
             groups = connected(found, scratch)
-        members = members.select("id", "bucket").join(
+        members = members.drop("component").join(
             hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
         hubs_each *= SPREAD
 
 
+def _may_link(percent: int) -> Column:
+    """Whether a member and a hub of different components can be similar enough.
+
+    Of two sets of similarity s, a register's lowest bits are equal with probability (1 + s) / 2.
+    """
+    unequal = (1 - percent / 100) / 2
+    most = REGISTERS * unequal + MARGIN * (REGISTERS * unequal * (1 - unequal)) ** 0.5
+    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub.bits")[i])) for i in range(REGISTERS // 64)), F.lit(0))
+    return ((F.col("component") != F.col("hub.component")) & (differing <= most)
+            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs that reach the threshold: first by sizes, then by sketches, then by full sets."""
+    """The pairs that reach the threshold: first by sketches, then by full sets."""
     a = firsts.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("levels").alias("levels_a"))
     b = firsts.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("levels").alias("levels_b"))
-    sized = pairs.join(a, "a").join(b, "b").where(
-        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    likely = scratch.keep(sized.mapInArrow(_likely(percent / 100), "a long, b long"))
+    likely = scratch.keep(pairs.join(a, "a").join(b, "b").mapInArrow(_likely(percent / 100), "a long, b long"))
     with_a = likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return scratch.keep(with_b.mapInArrow(_verified(percent), "a long, b long").distinct())
