@@ -15,6 +15,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
 LINES_A_CHUNK = 2       # mean number of lines between boundaries
-MOST_CONTEXT = 400      # characters around a chunk in which it is grown; longer passages have further chunks
+MOST_CONTEXT = 250      # characters around a chunk in which it is grown; longer passages have further chunks
 LEAST_LINES = 2         # a removed passage has at least so many lines
 LEAST_WORDS = 20        # and at least so many words
 _LINE = re.compile(r"[^\n.!?]*+(?:[.!?]++(?![\s])[^\n.!?]*+)*+[.!?]*+\s*+")
@@ -69,16 +70,17 @@ def _cut_out(batches):
     """Write out each wanted chunk with the text around it."""
     for batch in batches:
         for part in slices([batch]):
-            ids, texts = [], [[], [], []]
-            for text, wanted in zip(part.column("text").to_pylist(), part.column("wanted").to_pylist()):
+            found, texts = [[], [], []], [[], [], []]
+            for doc_id, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
                 for x in wanted:
-                    ids.append(x["chunk"])
+                    for out, value in zip(found, (x["chunk"], doc_id, x["start"])):
+                        out.append(value)
                     around = [text[:x["start"]][-MOST_CONTEXT:], text[x["start"]:x["end"]].rstrip(),
                               text[x["end"]:x["end"] + MOST_CONTEXT]]
                     for out, value in zip(texts, around):
                         out.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(x, pa.string()) for x in texts)],
-                                             names=["chunk", "before", "model", "after"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), *(pa.array(x, pa.string()) for x in texts)],
+                                             names=["chunk", "first_doc", "first_start", "before", "model", "after"])
 
 
 def _grown(text: str, start: int, end: int, before: str, after: str) -> tuple[int, int]:
@@ -95,15 +97,14 @@ def _grown(text: str, start: int, end: int, before: str, after: str) -> tuple[in
     return start, end
 
 
-def without_passages(text: str, repeats: list[dict], least_lines: int, least_words: int) -> tuple[str, int, int]:
+def without_passages(text: str, repeats: list[tuple], least_lines: int, least_words: int) -> tuple[str, int, int]:
     """The text without the repeated passages, their number and their characters.
 
-    ``repeats`` holds start and end of each candidate chunk, and its first
-    occurrence (model) with the text before and after that.  Touching and
-    overlapping parts make one passage.
+    ``repeats`` holds start and end of each candidate chunk, its first occurrence,
+    and the text before and after that.  Touching and overlapping parts make one passage.
     """
-    parts = [_grown(text, x["start"], x["end"], x["before"], x["after"]) for x in repeats
-             if text[x["start"]:x["end"]].rstrip() == x["model"]]
+    parts = [_grown(text, start, end, before, after) for start, end, model, before, after in repeats
+             if text[start:end].rstrip() == model]
     runs: list[list[int]] = []
     for start, end in sorted(parts):
         if runs and start <= runs[-1][1]:
@@ -122,16 +123,23 @@ def without_passages(text: str, repeats: list[dict], least_lines: int, least_wor
 def _cleaned(least_lines: int, least_words: int):
     def run(batches):
         for batch in batches:
-            texts, passages, removed = [], [], []
-            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
-                new = without_passages(text, repeats, least_lines, least_words) if repeats else (text, 0, 0)
-                for out, x in zip((texts, passages, removed), new):
-                    out.append(x)
-            rest = [batch.column(n) for n in batch.schema.names if n not in ("text", "repeats")]
-            yield pa.RecordBatch.from_arrays(
-                [*rest, pa.array(texts, pa.string()), pa.array(passages, pa.int64()), pa.array(removed, pa.int64())],
-                names=[*(n for n in batch.schema.names if n not in ("text", "repeats")),
-                       "text", "removed_passages", "removed_chars"])
+            repeats = batch.column("repeats")
+            some = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
+            own = repeats.take(pa.array(some))
+            fields = own.flatten()
+            candidates = list(zip(*(fields.field(c).to_numpy(zero_copy_only=False).tolist()
+                                    for c in ("start", "end", "model", "before", "after"))))
+            passages, removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            texts, ends = batch.column("text").take(pa.array(some)).to_pylist(), np.cumsum(own.value_lengths().to_numpy())
+            for k, (row, end) in enumerate(zip(some, ends)):
+                start = ends[k - 1] if k else 0
+                texts[k], passages[row], removed[row] = without_passages(texts[k], candidates[start:end], least_lines, least_words)
+            changed = np.zeros(len(batch), bool)
+            changed[some] = True
+            text = pc.replace_with_mask(batch.column("text"), pa.array(changed), pa.array(texts, pa.string()))
+            names = [n for n in batch.schema.names if n not in ("text", "repeats")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), text, pa.array(passages), pa.array(removed)],
+                                             names=[*names, "text", "removed_passages", "removed_chars"])
     return run
 
 
@@ -153,10 +161,9 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
                             .where("n > 1").select("chunk", "first"))
     wanted = (repeated.groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_list(F.struct("chunk", "first.start", "first.end")).alias("wanted")))
-    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "chunk long, before string, model string, after string"))
-    again = (chunks.join(repeated, "chunk")
-             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-             .drop("first").join(models, "chunk"))
+    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "chunk long, first_doc long, first_start long, before string, model string, after string"))
+    # A single join, so that Spark can split the rows of a very common chunk.
+    again = chunks.join(models, "chunk").where("doc_id <> first_doc or start <> first_start")
     repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "before", "model", "after")).alias("repeats"))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
