@@ -50,7 +50,7 @@ def chunks_of(texts: list[str], every: int = LINES_A_CHUNK):
     ends = np.flatnonzero((rolling % np.uint64(every) == 0) | last)
     starts = np.append(0, ends[:-1] + 1)
     place = np.cumsum(length)
-    first = np.append(0, place[np.flatnonzero(last)])[row]
+    first = np.append(0, place[last])[np.append(0, np.cumsum(last)[:-1])]
     # The hash of a chunk is that of its lines in order, its number of lines included.
     turn = np.arange(len(lines)) - np.repeat(starts, ends - starts + 1)
     terms = mix(own + turn.astype(np.uint64) * STEP)
