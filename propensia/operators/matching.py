@@ -32,9 +32,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from propensia.session import Scratch
 
 MAX_KEY_DOMAIN = 16        # largest domain of a feature used in the cell key
 MAX_CELLS = 50000          # bound on the product of key domains (cell table rows)
@@ -151,8 +151,8 @@ def nearest_neighbours(targets: DataFrame, controls: DataFrame, n: int,
     """
     zc = [f"c{i}" for i in range(n)]
     # 1. Collapse identical control vectors to their lowest key.
-    ctrl = controls.groupBy(*zc).agg(F.min(control_key).alias(control_key)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    scratch = Scratch(targets.sparkSession, "matching")
+    ctrl = scratch.keep(controls.groupBy(*zc).agg(F.min(control_key).alias(control_key)))
     key = _choose_key(ctrl, n)
     kc = [f"c{i}" for i in key]
     # Exact domains of the key features: bounded by MAX_KEY_DOMAIN each.
@@ -172,8 +172,8 @@ def nearest_neighbours(targets: DataFrame, controls: DataFrame, n: int,
     else:
         all_chunks = max(1, math.ceil(ctrl.count() / CHUNK_ROWS))
         ctrl = ctrl.withColumn("_chunks", F.lit(all_chunks))
-    ctrl = ctrl.withColumn("_chunk", F.pmod(F.xxhash64(control_key), F.col("_chunks")).cast("int")) \
-        .drop("_chunks").persist(StorageLevel.MEMORY_AND_DISK)
+    ctrl = scratch.keep(ctrl.withColumn(
+        "_chunk", F.pmod(F.xxhash64(control_key), F.col("_chunks")).cast("int")).drop("_chunks"))
 
     tz = [f"z{i}" for i in range(n)]
     tgt = targets.select(target_key, *tz)
@@ -267,7 +267,7 @@ def matched_pairs(table: DataFrame, targets: DataFrame, features: Sequence[str],
     """
     from propensia.operators.cohorts import split_by_targets
     # Read by the scaling fit, the key choice and both sides of the search.
-    filled = zero_fill(table, features).persist(StorageLevel.MEMORY_AND_DISK)
+    filled = Scratch(table.sparkSession, "matching").keep(zero_fill(table, features))
     if scaled is True:
         scaling = fit_scaling(split_by_targets(filled, targets, key)[0], features)
     elif scaled is False:

@@ -14,6 +14,7 @@ from propensia.operators.cohorts import MATCH_FEATURES, split_by_targets, traini
     _training_cohort
 from propensia.plans.features import WM_TRAINING_TABLE_SQL, wm_training_table
 from propensia.sources.extracts import read_extract
+from propensia.session import Scratch
 
 TRAINING_COHORT_COLUMNS = ["cust_no", "matches", "txn_count", "active", "days_since_last",
                            "avg_interval", "risk_code", "tenure_level", "wm_ever", "ever_active",
@@ -120,7 +121,7 @@ def approx_nearest_controls(spark: SparkSession, base_dir: str) -> DataFrame:
 def matched_pair_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feature: mean over matched targets, mean over their controls, standardised gap."""
     table, targets = _inputs(spark, base_dir)
-    table = table.persist()
+    table = Scratch(spark, "matching").keep(table)
     pairs, scaling = Mt.matched_pairs(table, targets, MATCH_FEATURES, scaled=True)
     filled = Mt.zero_fill(table, MATCH_FEATURES).select("cust_no", *MATCH_FEATURES)
     t = filled.select(F.col("cust_no").alias("target_cust_no"),
@@ -154,7 +155,7 @@ MATCHED_PAIR_BALANCE_SQL = (
 def training_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """The distinct matched controls with their unfilled features, label and match count."""
     table, targets = _inputs(spark, base_dir)
-    table = table.persist()
+    table = Scratch(spark, "matching").keep(table)
     pairs = Mt.matched_pairs(table, targets, MATCH_FEATURES, scaled=True)[0]
     out = _training_cohort(table, pairs)
     return out.select(*TRAINING_COHORT_COLUMNS,

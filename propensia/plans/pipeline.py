@@ -23,7 +23,7 @@ from propensia.operators.cohorts import MATCH_FEATURES, MODEL_FEATURES, attach_p
     feature_table, training_cohort
 from propensia.operators.snapshots import TradeLog
 from propensia.plans.common import SCORE_CUTOFF, TRAIN_CUTOFF
-from propensia.session import job_folder, path_exists
+from propensia.session import inputs_state, job_folder, path_exists, write_text
 from propensia.sources.extracts import check_unique_key, read_extract, write_csv
 from propensia.sources.tables import folder_key
 
@@ -41,7 +41,14 @@ def run_propensity_job(spark: SparkSession, input_dir: str, output_dir: str,
                        train_cutoff: int = TRAIN_CUTOFF, score_cutoff: int = SCORE_CUTOFF,
                        fmt: str = "parquet", threshold: float = 0.5,
                        params: Md.BoostParams = Md.BoostParams()) -> DataFrame:
-    """Run or resume the job; returns (cust_no, p_buy, wm_ind) per target customer."""
+    """Run or resume the job; returns (cust_no, p_buy, wm_ind) per target customer.
+
+    Stages lie in a folder of their own under ``output_dir`` for each state of the
+    inputs and each set of parameters, so only a run of the same job is resumed.
+    """
+    output_dir = "/".join([output_dir, folder_key(
+        input_dir, inputs_state(spark, input_dir), fmt,
+        str((train_cutoff, score_cutoff, threshold, params)))])
     profile = read_extract(spark, input_dir, "cust_profile", fmt)
     recent = read_extract(spark, input_dir, "recent_dates", fmt)
     log = TradeLog(read_extract(spark, input_dir, "wm_txn", fmt))
@@ -57,8 +64,10 @@ def run_propensity_job(spark: SparkSession, input_dir: str, output_dir: str,
     pairs = _stage(spark, f"{output_dir}/pairs", lambda: Mt.matched_pairs(
         train_table, targets, MATCH_FEATURES, scaled=True)[0])
     model_path = f"{output_dir}/model"
-    if not path_exists(spark, f"{model_path}/metadata/_SUCCESS"):
+    # Saving writes the trees last, so completion has a marker of its own.
+    if not path_exists(spark, f"{model_path}/_COMPLETE"):
         Md.save(Md.fit(training_cohort(train_table, pairs), MODEL_FEATURES, params), model_path)
+        write_text(spark, f"{model_path}/_COMPLETE", "")
     model = Md.load(model_path)
     scores = _stage(spark, f"{output_dir}/scores", lambda: Md.score(
         model, score_table, MODEL_FEATURES, threshold=threshold)

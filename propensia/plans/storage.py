@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from propensia.operators.snapshots import snapshot_features
 from propensia.plans.common import MONTHLY_CUTOFFS, TRAIN_CUTOFF, label_until, wm_log
 from propensia.plans.trades import SNAPSHOT_COLUMNS
-from propensia.session import job_folder, storage_root, write_text
+from propensia.session import (Scratch, inputs_state, job_folder, storage_root, write_text)
 from propensia.sources.extracts import DAY_COLUMNS, SCHEMAS, read_extract
 from propensia.sources.tables import (VersionedTable, as_json_row, committed_parts, folder_key,
                                       move_into_place)
@@ -128,17 +128,15 @@ def refresh_recent_dates(spark: SparkSession, base_dir: str, table_dir: str,
     logs = latest_days(spark, base_dir, as_of).groupBy("cust_no").agg(
         *[F.max(c).alias(c) for c in RECENT_COLUMNS[1:]])
     merged = merge_latest(stored, logs)
-    changed = merged.join(stored, RECENT_COLUMNS, "left_anti")
-    tag = f"refresh-{as_of}"
-    if tag not in table.tags():
-        table.merge(changed.checkpoint(), ["cust_no"], tag=tag)
+    changed = Scratch(spark, "refresh").keep(merged.subtract(stored))    # compares nulls as values
+    if not changed.isEmpty():
+        table.merge(changed, ["cust_no"])
     return table.read()
 
 
 def recent_dates_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last-activity table brought up to the training cutoff from the four logs."""
-    table_dir = job_folder(spark, "recent_dates", folder_key(base_dir, FORMAT_VERSION,
-                                                             uuid.uuid4().hex))
+    table_dir = job_folder(spark, "recent_dates", folder_key(base_dir, FORMAT_VERSION))
     return refresh_recent_dates(spark, base_dir, table_dir)
 
 
@@ -181,5 +179,6 @@ def backfill_snapshots(spark: SparkSession, base_dir: str, out_dir: str,
 
 def snapshot_backfill_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five-cutoff snapshot table, backfilled into storage with restart safety."""
-    out_dir = job_folder(spark, "snapshot_backfill", folder_key(base_dir, FORMAT_VERSION))
+    out_dir = job_folder(spark, "snapshot_backfill", folder_key(
+        base_dir, FORMAT_VERSION, inputs_state(spark, base_dir)))
     return backfill_snapshots(spark, base_dir, out_dir)

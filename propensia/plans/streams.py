@@ -1,7 +1,7 @@
 """Streaming jobs over the extracts: each streams a log file and returns the final table.
 
 State and output live in a folder under the storage root keyed by the
-input folder, so calling a job again resumes from its checkpoint.
+input folder and its files, so calling a job again resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensia.plans.common import SCORE_CUTOFF, TRAIN_CUTOFF
-from propensia.session import job_folder
+from propensia.session import inputs_state, job_folder
 from propensia.sources.extracts import read_extract
 from propensia.sources.tables import folder_key
 from propensia.streaming import jobs as J
@@ -23,7 +23,7 @@ def _source(base_dir: str, table: str) -> str:
 
 
 def _folder(spark: SparkSession, job: str, base_dir: str) -> str:
-    return job_folder(spark, "streams", job, folder_key(base_dir, FORMAT_VERSION))
+    return job_folder(spark, "streams", job, folder_key(base_dir, FORMAT_VERSION, inputs_state(spark, base_dir)))
 
 
 def streaming_wm_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,3 +42,13 @@ def test_merge_with_null_keys(spark, tmp_path):
     t.merge(spark.createDataFrame([(1, None, 99)], "a int, b int, v int"), ["a", "b"], tag=0)
     assert sorted(t.read().collect(), key=str) == sorted(
         [(1, None, 7), (1, 2, 6), (3, 3, 1)], key=str)
+
+
+def test_later_refresh_adds_days_and_repeats_change_nothing(spark, data_dir, tmp_path):
+    path = str(tmp_path / "recent")
+    early = storage.refresh_recent_dates(spark, data_dir, path, as_of=9480).agg({"wm_recent_dt": "max"}).first()[0]
+    late = storage.refresh_recent_dates(spark, data_dir, path, as_of=9537)
+    assert early <= 9480 < late.agg({"wm_recent_dt": "max"}).first()[0]
+    version = VersionedTable(spark, path).version()
+    storage.refresh_recent_dates(spark, data_dir, path, as_of=9537)
+    assert VersionedTable(spark, path).version() == version
