@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from propensia.llm.words import folded_words, gram_keys, letters, slices, windows_of
 
 ORDER = 5
-MODEL_GRAMS = 500_000       # the most frequent n-grams that the models keep together, some 40 MB
+MODEL_GRAMS = 200_000       # the most frequent n-grams that the models keep together, some 15 MB
 CALIBRATION_DOCS = 4_000    # texts from which the usual cross-entropies are learnt
 DEVIATIONS = 6.0            # a text further above the mean is rejected
 UNKNOWN = "und"
@@ -117,10 +117,8 @@ class LanguageModel:
         self.mean = np.zeros(len(langs))
         self.spread = np.tile([np.inf, 0.0], (len(langs), 1))
 
-    def calibrate(self, texts: pa.Array, langs: list[str]) -> None:
+    def calibrate(self, entropy: np.ndarray, n: np.ndarray, langs: np.ndarray) -> None:
         """Learn the mean, and the variance as a constant plus a share that falls with the length."""
-        entropy, n = cross_entropies(texts, self.models)
-        langs = np.array(langs)
         for i, lang in enumerate(self.langs):
             own = (langs == lang) & (n > 0)
             if own.sum() >= 30:
@@ -164,8 +162,17 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
         models.append(CharacterModel(points, own["n"].to_numpy(float)))
     model = LanguageModel(langs, models)
     chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS)
-    sample = labelled.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang").toPandas()
-    model.calibrate(pa.array(sample["text"], pa.string()), sample["lang"].tolist())
+    shared = labelled.sparkSession.sparkContext.broadcast(models)    # bounded by MODEL_GRAMS
+
+    def measured(batches):
+        for batch in slices(batches):
+            entropy, n = cross_entropies(batch.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(list(entropy), pa.list_(pa.float64())), pa.array(n)],
+                                             names=["lang", "entropy", "n"])
+
+    sample = (labelled.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang")
+              .mapInArrow(measured, "lang string, entropy array<double>, n double").toPandas())
+    model.calibrate(np.stack(sample["entropy"]), sample["n"].to_numpy(), sample["lang"].to_numpy())
     return model
 
 
