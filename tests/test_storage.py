@@ -46,9 +46,10 @@ def test_merge_with_null_keys(spark, tmp_path):
 
 def test_later_refresh_adds_days_and_repeats_change_nothing(spark, data_dir, tmp_path):
     path = str(tmp_path / "recent")
-    early = storage.refresh_recent_dates(spark, data_dir, path, as_of=9480).agg({"wm_recent_dt": "max"}).first()[0]
+    early = storage.refresh_recent_dates(spark, data_dir, path, as_of=9480)
     late = storage.refresh_recent_dates(spark, data_dir, path, as_of=9537)
-    assert early <= 9480 < late.agg({"wm_recent_dt": "max"}).first()[0]
+    assert early.where("wm_recent_dt > 9480").count() < late.where("wm_recent_dt > 9480").count()
+    assert_same(late, data_dir, storage.RECENT_DATES_REFRESH_SQL)
     version = VersionedTable(spark, path).version()
     storage.refresh_recent_dates(spark, data_dir, path, as_of=9537)
     assert VersionedTable(spark, path).version() == version
