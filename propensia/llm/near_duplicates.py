@@ -35,8 +35,8 @@ REGISTERS = 512
 BAND = 8                # registers in a bucket key
 BASE = 1.001            # ratio of neighbouring register levels
 SHIFT = 8192            # level of the value 1, so that sparse sets keep levels above 0
-MARGIN = 5.0            # standard errors that an estimate may lie below the threshold
-SPREAD = 64             # growth of the number of hubs for each bucket and pass
+MARGIN = 3.5            # standard errors that an estimate may lie below the threshold
+SPREAD = 512            # growth of the number of hubs for each bucket and pass
 
 
 def minima(sets: list[np.ndarray], m: int, spare: float = 3.0) -> np.ndarray:
@@ -105,19 +105,20 @@ def _sketched(batches):
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
             pa.array([r.tobytes() for r in levels], pa.binary()),
-            pa.array(list(np.packbits((levels & 1).astype(bool), axis=1).view(np.int64)), pa.list_(pa.int64())),
+            pa.array(list(np.packbits(np.hstack([levels & 1, levels >> 1 & 1]).astype(bool), axis=1).view(np.int64)),
+                     pa.list_(pa.int64())),
         ], names=["doc_id", "n_shingles", "set_key", "levels", "bits"])
 
 
-def _likely(threshold: float):
-    least = threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
-
+def _likely(percent: int):
     def run(batches):
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                     for c in ("levels_a", "levels_b"))
             na, nb = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            keep = estimated_similarity(a, b, na, nb) >= least
+            common = np.ceil(percent * (na + nb) / (100 + percent))
+            least = common / (na + nb - common)     # of the similarities that sets of these sizes can have
+            keep = estimated_similarity(a, b, na, nb) >= least - MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
@@ -148,9 +149,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sketches = scratch.keep(texts.mapInArrow(
         _sketched, "doc_id long, n_shingles long, set_key binary, levels binary, bits array<long>"))
     full = sketches.where("n_shingles > 0")
-    classes = scratch.keep(full.groupBy("set_key").agg(F.min("doc_id").alias("id")))
-    firsts = scratch.keep(full.join(classes, "set_key").where("doc_id = id")
-                          .select("id", F.col("n_shingles").alias("n"), "levels", "bits").dropDuplicates(["id"]))
+    first = F.min(F.struct(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "levels", "bits"))
+    whole = scratch.keep(full.groupBy("set_key").agg(first.alias("first")).select("set_key", "first.*"))
+    classes = whole.select("set_key", "id")
+    firsts = scratch.keep(whole.drop("set_key").dropDuplicates(["id"]))
 
     width = 2 * BAND
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("levels", width * i + 1, width))
@@ -158,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = firsts.select("id", F.explode(keys).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     members = scratch.keep(placed.join(shared.where("low < high").select("bucket"), "bucket")
-                           .join(firsts.select("id", "n", "bits"), "id"))
+                           .join(firsts.select("id", "n", "bits"), "id").withColumn("component", F.col("id")))
 
     links = _links(texts, firsts, members, percent, scratch)
     joined = sketches.join(classes, "set_key", "left")
@@ -176,15 +178,7 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
     """``(id, component)`` of every linked class; None without any link."""
     found = tested = groups = None
     hubs_each = 1
-    while True:
-        named = members.withColumn("component", F.col("id"))
-        if groups is not None:
-            named = members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = (named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x < y").select("bucket"))
-        members = scratch.keep(named.join(split, "bucket"))
-        if members.isEmpty():
-            return groups
+    while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id"), F.lit(hubs_each))
         hubs = scratch.keep(members.groupBy("bucket", slot.alias("slot"))
                             .agg(F.min(F.struct("id", "component", "n", "bits")).alias("hub")).select("bucket", "hub"))
@@ -198,28 +192,41 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
         found = new if found is None else found.unionByName(new)
         if not new.isEmpty():
             groups = connected(found, scratch)
-        members = members.drop("component").join(
-            hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+        members = members.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+        if groups is not None:
+            members = (members.drop("component").join(groups, "id", "left")
+                       .withColumn("component", F.coalesce("component", "id")))
+        open_buckets = (members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                        .where("x < y").select("bucket"))
+        members = scratch.keep(members.join(open_buckets, "bucket"))
         hubs_each *= SPREAD
+    return groups
 
 
 def _may_link(percent: int) -> Column:
     """Whether a member and a hub of different components can be similar enough.
 
-    Of two sets of similarity s, a register's lowest bits are equal with probability (1 + s) / 2.
+    Of two sets of similarity s, the two lowest bits of a register differ with probability 3 (1 - s) / 4.
     """
-    unequal = (1 - percent / 100) / 2
-    most = REGISTERS * unequal + MARGIN * (REGISTERS * unequal * (1 - unequal)) ** 0.5
-    differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub.bits")[i])) for i in range(REGISTERS // 64)), F.lit(0))
-    return ((F.col("component") != F.col("hub.component")) & (differing <= most)
-            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
+    total = F.col("n") + F.col("hub.n")
+    common = F.ceil(percent * total / (100 + percent))
+    unequal = 0.75 * (1 - common / (total - common))
+    most = REGISTERS * unequal + MARGIN * F.sqrt(REGISTERS * unequal * (1 - unequal))
+    words = REGISTERS // 64
+
+    def differs(i: int) -> Column:
+        return F.col("bits")[i].bitwiseXOR(F.col("hub.bits")[i])
+
+    differing = sum((F.bit_count(differs(i).bitwiseOR(differs(i + words))) for i in range(words)), F.lit(0))
+    return ((F.col("component") != F.col("hub.component"))
+            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")) & (differing <= most))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs that reach the threshold: first by sketches, then by full sets."""
     a = firsts.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("levels").alias("levels_a"))
     b = firsts.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("levels").alias("levels_b"))
-    likely = scratch.keep(pairs.join(a, "a").join(b, "b").mapInArrow(_likely(percent / 100), "a long, b long"))
+    likely = scratch.keep(pairs.join(a, "a").join(b, "b").mapInArrow(_likely(percent), "a long, b long"))
     with_a = likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return scratch.keep(with_b.mapInArrow(_verified(percent), "a long, b long").distinct())
