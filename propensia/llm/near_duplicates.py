@@ -180,9 +180,13 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
     hubs_each = 1
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id"), F.lit(hubs_each))
-        hubs = scratch.keep(members.groupBy("bucket", slot.alias("slot"))
-                            .agg(F.min(F.struct("id", "component", "n", "bits")).alias("hub")).select("bucket", "hub"))
-        pairs = (members.join(hubs, (members["bucket"] == hubs["bucket"]) & _may_link(percent))
+        if hubs_each == 1:
+            hubs = scratch.keep(members.groupBy("bucket").agg(F.min(F.struct("id", "component", "n", "bits")).alias("hub")))
+            once = F.lit(True)
+        else:
+            chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("id"))
+            members, hubs, once = _meeting_once(members, chosen.select("bucket", "id"), scratch)
+        pairs = (members.join(hubs.withColumnRenamed("bucket", "at"), (F.col("bucket") == F.col("at")) & _may_link(percent) & once)
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -192,7 +196,8 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
         found = new if found is None else found.unionByName(new)
         if not new.isEmpty():
             groups = connected(found, scratch)
-        members = members.join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti")
+        members = (members.select("bucket", "id", "n", "bits", "component")
+                   .join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti"))
         if groups is not None:
             members = (members.drop("component").join(groups, "id", "left")
                        .withColumn("component", F.coalesce("component", "id")))
@@ -203,6 +208,23 @@ def _links(texts: DataFrame, firsts: DataFrame, members: DataFrame, percent: int
     return groups
 
 
+def _meeting_once(members: DataFrame, chosen: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, Column]:
+    """Members, their hubs, and the condition by which a pair meets in one of its buckets only.
+
+    That is the first bucket that both are in and of which one is a hub.  An id is in one
+    bucket for each band at most, which bounds its lists.
+    """
+    marked = members.join(chosen.withColumn("is_hub", F.lit(True)), ["bucket", "id"], "left")
+    lists = marked.groupBy("id").agg(F.collect_set("bucket").alias("inside"),
+                                     F.collect_set(F.when(F.col("is_hub"), F.col("bucket"))).alias("leads"))
+    members = scratch.keep(marked.join(lists, "id"))
+    hubs = members.where("is_hub").select(
+        "bucket", F.struct("id", "component", "n", "bits", "inside", "leads").alias("hub"))
+    common = F.array_union(F.array_intersect("inside", "hub.leads"), F.array_intersect("leads", "hub.inside"))
+    one_way = F.col("is_hub").isNull() | (F.col("id") < F.col("hub.id"))
+    return members, hubs, one_way & (F.col("bucket") == F.array_min(common))
+
+
 def _may_link(percent: int) -> Column:
     """Whether a member and a hub of different components can be similar enough.
 
