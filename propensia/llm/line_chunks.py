@@ -1,19 +1,18 @@
-"""Removal of passages that repeat across a corpus, by content-defined chunks of lines.
-
-A text is cut into lines: at line ends and after sentence ends, so that a
-passage is found however it was wrapped.  A hash rolling over the hashes of two
-neighbouring lines decides where a chunk ends.  The same passage therefore gets the
-same chunks wherever it stands.  Chunks are counted over the whole corpus.
-Of each chunk that occurs more than once the first occurrence stays, and the others go if
-they are equal to it byte for byte and together form a passage of several lines.
+"""Removal of passages that repeat across a corpus, by pairs of neighbouring lines.
+
+A text is cut into lines: at line ends, after sentence ends, and in long sentences before
+words that their content chooses.  The same passage therefore gets the same lines wherever
+it stands.  Every two neighbouring lines are counted over the whole corpus, so that
+no repeated passage of two or more whole lines is missed, however long it is.
+Of each pair that occurs more than once the first occurrence stays, and the others go if
+they are equal to it byte for byte and together form a passage of enough words.
 """
 
 from __future__ import annotations
 
-import re
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -22,120 +21,159 @@ from pyspark.sql import functions as F
 from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
-LINES_A_CHUNK = 2       # mean number of lines between boundaries
-MOST_CONTEXT = 250      # characters around a chunk in which it is grown; longer passages have further chunks
+WORDS_A_LINE = 15       # of so many words in a row one starts a line, so any 50 shared words hold 20 in whole lines
 LEAST_LINES = 2         # a removed passage has at least so many lines
 LEAST_WORDS = 20        # and at least so many words
-_LINE = re.compile(r"[^\n.!?]*+(?:[.!?]++(?![\s])[^\n.!?]*+)*+[.!?]*+\s*+")
+
+OTHER, SPACE, STOP, FULL_STOP, IDEOGRAPH = range(5)
+# Marks that end a sentence without white space after them.
+_FULL_STOPS = "\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u06d4\u061f\u0589\u1362\u1367\u104b\u17d4"
+# Kana and ideographs: scripts without spaces, of which each character counts as a word.
+_IDEOGRAPHS = [(0x3041, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """What each code point means for words and lines."""
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    kinds[[i for i in range(0x3001) if chr(i).isspace()]] = SPACE
+    kinds[[ord(c) for c in ".!?"]] = STOP
+    kinds[[ord(c) for c in _FULL_STOPS]] = FULL_STOP
+    for first, last in _IDEOGRAPHS:
+        kinds[first:last + 1] = IDEOGRAPH
+    return kinds
+
+
+class Lines:
+    """The lines of some texts, as flat arrays with one value per line.
+
+    ``row`` is the text, ``start`` and ``end`` are characters in it, ``bare`` is the end without
+    white space, ``words`` the number of words and ``pair`` a hash of the line and the next.
+    Line i of text r is at ``first[r] + i``.
+    """
+
+    def __init__(self, texts: list[str]):
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        length = np.array([len(t) for t in texts], np.int64)
+        offset = np.cumsum(length) - length
+        if not len(points):
+            self.row = self.start = self.end = self.bare = self.words = np.zeros(0, np.int64)
+            self.pair, self.first = np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+            return
+        kind = _kinds()[points]
+        space = kind == SPACE
+        before = np.append(np.uint8(SPACE), kind[:-1])
+        begins = ~space & ((before == SPACE) | (kind == IDEOGRAPH) | ((before == FULL_STOP) & (kind != FULL_STOP)))
+        begins[offset[length > 0]] = True
+        # Words reach up to the next one, white space included.
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(points))
+        bare = end - np.add.reduceat(space, start, dtype=np.int64)
+        place = (np.arange(len(points)) - np.repeat(start, end - start)).astype(np.uint64)
+        total = np.append(np.uint64(0), np.cumsum(mix(points + place * STEP)))
+        whole, own = total[end] - total[start], total[bare] - total[start]
+        row = np.searchsorted(offset, start, side="right") - 1
+
+        last = kind[np.maximum(bare - 1, 0)]
+        ended = ((bare == start) | (last == FULL_STOP) | ((last == STOP) & (end > bare))
+                 | (np.add.reduceat(points == 10, start, dtype=np.int64) > 0))
+        opens = np.append(True, ended[:-1] | (row[1:] != row[:-1]))
+        if len(start) >= WORDS_A_LINE:
+            line = np.cumsum(opens)
+            full = np.flatnonzero(line[:len(line) - WORDS_A_LINE + 1] == line[WORDS_A_LINE - 1:])
+            opens[full + np.lib.stride_tricks.sliding_window_view(own, WORDS_A_LINE)[full].argmin(axis=1)] = True
+
+        at = np.flatnonzero(opens)
+        final = np.append(at[1:], len(start)) - 1
+        turn = (np.arange(len(start)) - np.repeat(at, final - at + 1)).astype(np.uint64) * STEP
+        terms = mix(whole + turn)
+        value = np.add.reduceat(terms, at)
+        # White space that ends a pair depends on what follows it, so it doesn't count.
+        stripped = value - terms[final] + mix(own[final] + turn[final])
+        self.row = row[at]
+        self.start, self.end, self.bare = (x - offset[self.row] for x in (start[at], end[final], bare[final]))
+        self.words = np.add.reduceat(bare > start, at, dtype=np.int64)
+        self.pair = mix(value * STEP + np.append(stripped[1:], np.uint64(0)))
+        self.first = np.searchsorted(self.row, np.arange(len(texts)))
 
 
 def lines_of(text: str) -> list[str]:
-    """Lines and sentences, each with the white space that follows it; joined they are the text."""
-    return [x for x in _LINE.findall(text) if x]
-
-
-def chunks_of(texts: list[str], every: int = LINES_A_CHUNK):
-    """Chunks of all texts: their row, first character, end character and hash, as arrays."""
-    found = [lines_of(t) for t in texts]
-    lines = [x for part in found for x in part]
-    if not lines:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    row = np.repeat(np.arange(len(texts)), [len(part) for part in found])
-    length = np.array([len(x) for x in lines], np.int64)
-    # White space that ends a line depends on what follows it, so it doesn't count.
-    own = pd.util.hash_array(np.array([x.rstrip() for x in lines], object), categorize=False)
-    rolling = own.copy()
-    rolling[1:] = mix(own[1:] * STEP + own[:-1])
-    last = np.append(row[1:] != row[:-1], True)
-    ends = np.flatnonzero((rolling % np.uint64(every) == 0) | last)
-    starts = np.append(0, ends[:-1] + 1)
-    place = np.cumsum(length)
-    first = np.append(0, place[last])[np.append(0, np.cumsum(last)[:-1])]
-    # The hash of a chunk is that of its lines in order, its number of lines included.
-    turn = np.arange(len(lines)) - np.repeat(starts, ends - starts + 1)
-    terms = mix(own + turn.astype(np.uint64) * STEP)
-    value = mix(np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64))
-    return row[starts], (place - length - first)[starts], (place - first)[ends], value
-
-
-def _chunked(batches):
+    """Lines, sentences and parts of long ones, each with the white space that follows it; joined they are the text."""
+    lines = Lines([text])
+    return [text[start:end] for start, end in zip(lines.start, lines.end)]
+
+
+def _paired(batches):
     for batch in slices(batches):
-        row, start, end, value = chunks_of([t or "" for t in batch.column("text").to_pylist()])
+        lines = Lines([t or "" for t in batch.column("text").to_pylist()])
+        some = np.flatnonzero(lines.row[1:] == lines.row[:-1])
+        row = lines.row[some]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(end),
-             pa.array(value.view(np.int64))], names=["doc_id", "start", "end", "chunk"])
+            [batch.column("doc_id").take(pa.array(row)), pa.array(some - lines.first[row]), pa.array(lines.pair[some].view(np.int64))],
+            names=["doc_id", "line", "pair"])
 
 
 def _cut_out(batches):
-    """Write out each wanted chunk with the text around it."""
-    for batch in batches:
-        for part in slices([batch]):
-            found, texts = [[], [], []], [[], [], []]
-            for doc_id, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
-                for x in wanted:
-                    for out, value in zip(found, (x["chunk"], doc_id, x["start"])):
-                        out.append(value)
-                    around = [text[:x["start"]][-MOST_CONTEXT:], text[x["start"]:x["end"]].rstrip(),
-                              text[x["end"]:x["end"] + MOST_CONTEXT]]
-                    for out, value in zip(texts, around):
-                        out.append(value)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), *(pa.array(x, pa.string()) for x in texts)],
-                                             names=["chunk", "first_doc", "first_start", "before", "model", "after"])
-
-
-def _grown(text: str, start: int, end: int, before: str, after: str) -> tuple[int, int]:
-    """Move start and end over whole lines that equal those around the first occurrence."""
-    mine, theirs = lines_of(text[max(0, start - len(before)):start]), lines_of(before)
-    for x, y in zip(reversed(mine[1:]), reversed(theirs[1:])):
-        if x != y:
-            break
-        start -= len(x)
-    for x, y in zip(lines_of(text[end:end + len(after)])[:-1], lines_of(after)[:-1]):
-        if x != y:
-            break
-        end += len(x)
-    return start, end
-
-
-def without_passages(text: str, repeats: list[tuple], least_lines: int, least_words: int) -> tuple[str, int, int]:
-    """The text without the repeated passages, their number and their characters.
-
-    ``repeats`` holds start and end of each candidate chunk, its first occurrence,
-    and the text before and after that.  Touching and overlapping parts make one passage.
+    """Write out the text of each wanted pair."""
+    for part in slices(batches):
+        texts = part.column("text").to_pylist()
+        lines = Lines(texts)
+        found, models = [[], [], []], []
+        for doc_id, text, first, wanted in zip(part.column("doc_id").to_pylist(), texts, lines.first, part.column("wanted").to_pylist()):
+            for x in wanted:
+                for out, value in zip(found, (x["pair"], doc_id, x["line"])):
+                    out.append(value)
+                k = first + x["line"]
+                models.append(text[lines.start[k]:lines.bare[k + 1]])
+        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), pa.array(models, pa.string())],
+                                         names=["pair", "first_doc", "first_line", "model"])
+
+
+def without_passages(texts: list[str], repeats: list[list[tuple]], least_lines: int,
+                     least_words: int) -> list[tuple[str, int, int]]:
+    """Each text without its repeated passages, their number and their characters.
+
+    ``repeats`` holds for each text the first line of each candidate pair and the text of
+    the pair's first occurrence.  Touching and overlapping pairs make one passage.
     """
-    parts = [_grown(text, start, end, before, after) for start, end, model, before, after in repeats
-             if text[start:end].rstrip() == model]
-    runs: list[list[int]] = []
-    for start, end in sorted(parts):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([start, end])
-    kept, at, passages, removed = [], 0, 0, 0
-    for start, end in runs:
-        passage = text[start:end]
-        if len(lines_of(passage)) >= least_lines and len(passage.split()) >= least_words:
-            kept.append(text[at:start])
-            at, passages, removed = end, passages + 1, removed + end - start
-    return "".join([*kept, text[at:]]) if passages else text, passages, removed
+    lines = Lines(texts)
+    gone = np.zeros(len(lines.row) + 1, bool)
+    for text, first, own in zip(texts, lines.first, repeats):
+        for line, model in own:
+            k = first + line
+            if text[lines.start[k]:lines.bare[k + 1]] == model:
+                gone[k:k + 2] = True
+    gone = gone[:-1]
+    joined = np.append(False, gone[:-1] & (lines.row[1:] == lines.row[:-1])) if len(gone) else gone
+    starts = np.flatnonzero(gone & ~joined)
+    ends = np.flatnonzero(gone & ~np.append(joined[1:] & gone[1:], False))
+    words = np.append(0, np.cumsum(lines.words))
+    enough = (ends - starts + 1 >= least_lines) & (words[ends + 1] - words[starts] >= least_words)
+    passages: list[list[tuple]] = [[] for _ in texts]
+    for start, end in zip(starts[enough], ends[enough]):
+        passages[lines.row[start]].append((lines.start[start], lines.end[end]))
+    out = []
+    for text, own in zip(texts, passages):
+        places = [0, *(x for passage in own for x in passage), len(text)]
+        out.append(("".join(text[a:b] for a, b in zip(places[::2], places[1::2])), len(own), sum(int(b - a) for a, b in own)))
+    return out
 
 
 def _cleaned(least_lines: int, least_words: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             repeats = batch.column("repeats")
-            some = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
+            changed = repeats.is_valid().to_numpy(zero_copy_only=False)
+            some = np.flatnonzero(changed)
             own = repeats.take(pa.array(some))
             fields = own.flatten()
-            candidates = list(zip(*(fields.field(c).to_numpy(zero_copy_only=False).tolist()
-                                    for c in ("start", "end", "model", "before", "after"))))
-            passages, removed = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            texts, ends = batch.column("text").take(pa.array(some)).to_pylist(), np.cumsum(own.value_lengths().to_numpy())
-            for k, (row, end) in enumerate(zip(some, ends)):
-                start = ends[k - 1] if k else 0
-                texts[k], passages[row], removed[row] = without_passages(texts[k], candidates[start:end], least_lines, least_words)
-            changed = np.zeros(len(batch), bool)
-            changed[some] = True
+            candidates = list(zip(*(fields.field(c).to_pylist() for c in ("line", "model"))))
+            ends = np.cumsum(own.value_lengths().to_numpy())
+            texts, passages, removed = [], np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            found = without_passages(batch.column("text").take(pa.array(some)).to_pylist(),
+                                     [candidates[a:b] for a, b in zip([0, *ends[:-1]], ends)], least_lines, least_words)
+            for row, (text, passages[row], removed[row]) in zip(some, found):
+                texts.append(text)
             text = pc.replace_with_mask(batch.column("text"), pa.array(changed), pa.array(texts, pa.string()))
             names = [n for n in batch.schema.names if n not in ("text", "repeats")]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), text, pa.array(passages), pa.array(removed)],
@@ -155,16 +193,15 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     scratch = Scratch(docs.sparkSession, "line-chunks")
     docs = docs.drop("removed_passages", "removed_chars")
     texts = docs.select("doc_id", "text")
-    chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, start long, end long, chunk long"))
-    place = F.struct("doc_id", "start", "end")
-    repeated = scratch.keep(chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                            .where("n > 1").select("chunk", "first"))
+    pairs = scratch.keep(texts.mapInArrow(_paired, "doc_id long, line long, pair long"))
+    repeated = scratch.keep(pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+                            .where("n > 1").select("pair", "first"))
     wanted = (repeated.groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("chunk", "first.start", "first.end")).alias("wanted")))
-    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "chunk long, first_doc long, first_start long, before string, model string, after string"))
-    # A single join, so that Spark can split the rows of a very common chunk.
-    again = chunks.join(models, "chunk").where("doc_id <> first_doc or start <> first_start")
-    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "before", "model", "after")).alias("repeats"))
+              .agg(F.collect_list(F.struct("pair", "first.line")).alias("wanted")))
+    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "pair long, first_doc long, first_line long, model string"))
+    # A single join, so that Spark can split the rows of a very common pair.  A pair that shares a line with its first occurrence is no repeat.
+    again = pairs.join(models, "pair").where("doc_id <> first_doc or line > first_line + 1")
+    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "model")).alias("repeats"))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest),

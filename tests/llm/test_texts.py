@@ -1,6 +1,7 @@
 """Operators that judge or change single documents: round trips, hand-worked cases and held-out accuracy."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -47,6 +48,19 @@ def test_repeated_passages_go_and_the_rest_stays(docs_of, odd_texts):
     assert all("".join(lines_of(t)) == t for t in texts if t)
 
 
+def test_short_passages_and_those_without_marks_are_found(docs_of):
+    # Sentences and rows of characters are made up for the test.
+    rng = random.Random(5)
+    passages = [prose(300 + i, 28) + " " for i in range(30)]
+    passages.append(prose(400, 60).replace(".", "") + "\n")
+    passages.append("".join(chr(rng.randrange(0x4E00, 0x9000)) + "\u3002" * (i % 9 == 8) for i in range(54)))
+    texts = [f"{prose(500 + 2 * i + k, 14)} {p}{prose(700 + 2 * i + k, 14)}" for i, p in enumerate(passages) for k in (0, 1)]
+    got = {r["doc_id"]: r for r in remove_repeated_passages(docs_of(texts)).collect()}
+    for i, passage in enumerate(passages):
+        assert got[2 * i]["text"] == texts[2 * i]
+        assert got[2 * i + 1]["text"] == texts[2 * i + 1].replace(passage, ""), i
+
+
 def test_languages_by_held_out_texts(docs_of, odd_texts):
     kinds = {"xa": ["ta", "ri", "mo", "ke"], "xb": ["schu", "bert", "gno", "wulf"]}
     texts = [prose(i, 40, kinds["xa" if i % 2 else "xb"]) for i in range(200)] + odd_texts
