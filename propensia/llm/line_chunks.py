@@ -114,17 +114,20 @@ def _paired(batches):
 
 
 def _cut_out(batches):
-    """Write out the text of each wanted pair."""
+    """Write out the text of each wanted pair where the document first holds it."""
     for part in slices(batches):
         texts = part.column("text").to_pylist()
         lines = Lines(texts)
+        last = np.append(lines.first[1:], len(lines.row)) - 1
         found, models = [[], [], []], []
-        for doc_id, text, first, wanted in zip(part.column("doc_id").to_pylist(), texts, lines.first, part.column("wanted").to_pylist()):
-            for x in wanted:
-                for out, value in zip(found, (x["pair"], doc_id, x["line"])):
-                    out.append(value)
-                k = first + x["line"]
-                models.append(text[lines.start[k]:lines.bare[k + 1]])
+        for doc_id, text, first, end, wanted in zip(part.column("doc_id").to_pylist(), texts, lines.first, last,
+                                                    part.column("wanted").to_pylist()):
+            pairs = lines.pair[first:end].view(np.int64)
+            order = np.argsort(pairs, kind="stable")
+            places = order[np.searchsorted(pairs, wanted, sorter=order)]
+            for out, values in zip(found, (wanted, [doc_id] * len(wanted), places.tolist())):
+                out += values
+            models += [text[a:b] for a, b in zip(lines.start[first + places], lines.bare[first + places + 1])]
         yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), pa.array(models, pa.string())],
                                          names=["pair", "first_doc", "first_line", "model"])
 
@@ -194,10 +197,8 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     docs = docs.drop("removed_passages", "removed_chars")
     texts = docs.select("doc_id", "text")
     pairs = scratch.keep(texts.mapInArrow(_paired, "doc_id long, line long, pair long"))
-    repeated = scratch.keep(pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-                            .where("n > 1").select("pair", "first"))
-    wanted = (repeated.groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("pair", "first.line")).alias("wanted")))
+    repeated = pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("pair").alias("wanted"))
     models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "pair long, first_doc long, first_line long, model string"))
     # A single join, so that Spark can split the rows of a very common pair.  A pair that shares a line with its first occurrence is no repeat.
     again = pairs.join(models, "pair").where("doc_id <> first_doc or line > first_line + 1")

@@ -61,6 +61,15 @@ def test_short_passages_and_those_without_marks_are_found(docs_of):
         assert got[2 * i + 1]["text"] == texts[2 * i + 1].replace(passage, ""), i
 
 
+def test_exact_copies_go_whole_wherever_they_stand(docs_of):
+    # The texts are made up for the test; one line is longer than most passages.
+    copies = [prose(800 + i, 40) for i in range(20)] + [f"{prose(840, 20)}\n{prose(841, 200).replace('.', '')}\n{prose(842, 20)}"]
+    texts = [t for i, copy in enumerate(copies) for t in (copy, prose(900 + i, 30), copy)]
+    for parts in (1, 7):
+        got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs_of(texts).repartition(parts)).collect()}
+        assert [got[i] for i in range(len(texts))] == ["" if i % 3 == 2 else t for i, t in enumerate(texts)]
+
+
 def test_languages_by_held_out_texts(docs_of, odd_texts):
     kinds = {"xa": ["ta", "ri", "mo", "ke"], "xb": ["schu", "bert", "gno", "wulf"]}
     texts = [prose(i, 40, kinds["xa" if i % 2 else "xb"]) for i in range(200)] + odd_texts
