@@ -9,16 +9,18 @@ that one lies far above what texts of its length in that language show.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.llm.words import folded_words, gram_keys, letters, slices, windows_of
+from propensia.session import Scratch
 
 ORDER = 5
-MODEL_GRAMS = 200_000       # the most frequent n-grams that the models keep together, some 15 MB
-CALIBRATION_DOCS = 4_000    # texts from which the usual cross-entropies are learnt
 DEVIATIONS = 6.0            # a text further above the mean is rejected
+LEAST_TEXTS = 30            # a language with fewer measured texts shares the spread of all languages
 UNKNOWN = "und"
 
 
@@ -74,7 +76,7 @@ def _grams(vocabulary: pa.Array):
 
 
 def _counted(batches):
-    """Weighted n-grams of each language: ``(lang, gram, n)``."""
+    """N-grams of each language, counted apart for two halves of the texts: ``(lang, gram, n0, n1)``."""
     for batch in slices(batches, most_bytes=16 << 20):
         words = folded_words(batch.column("text"))
         if not len(words.codes):
@@ -83,13 +85,16 @@ def _counted(batches):
         texts = np.ascontiguousarray(grams).view(f"<U{ORDER}").ravel()
         langs = batch.column("lang").dictionary_encode()
         own = langs.indices.to_numpy(zero_copy_only=False)[words.rows]
+        half = batch.column("half").to_numpy(zero_copy_only=False)[words.rows]
         for i, lang in enumerate(langs.dictionary.to_pylist()):
-            uses = np.bincount(words.codes[own == i], minlength=len(words.vocabulary))
-            n = np.bincount(inverse, weights=uses[word], minlength=len(grams)).astype(np.int64)
-            seen = n > 0
+            n = []
+            for k in (0, 1):
+                uses = np.bincount(words.codes[(own == i) & (half == k)], minlength=len(words.vocabulary))
+                n.append(np.bincount(inverse, weights=uses[word], minlength=len(grams)).astype(np.int64))
+            seen = n[0] + n[1] > 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * seen.sum(), pa.string()), pa.array(texts[seen].tolist(), pa.string()), pa.array(n[seen])],
-                names=["lang", "gram", "n"])
+                [pa.array([lang] * seen.sum(), pa.string()), pa.array(texts[seen].tolist(), pa.string()), *(pa.array(x[seen]) for x in n)],
+                names=["lang", "gram", "n0", "n1"])
 
 
 def cross_entropies(texts: pa.Array, models: list[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,15 +122,23 @@ class LanguageModel:
         self.mean = np.zeros(len(langs))
         self.spread = np.tile([np.inf, 0.0], (len(langs), 1))
 
-    def calibrate(self, entropy: np.ndarray, n: np.ndarray, langs: np.ndarray) -> None:
-        """Learn the mean, and the variance as a constant plus a share that falls with the length."""
+    def calibrate(self, usual: pd.DataFrame) -> None:
+        """Take over the usual cross-entropies: ``lang, texts, mean, constant, share``.
+
+        The variance is a constant plus a share that falls with the length.  Languages with
+        few texts get the variance of all texts, and those with none the mean of all too.
+        """
+        if usual.empty:
+            return
+        pooled = np.average(usual[["mean", "constant", "share"]], axis=0, weights=usual["texts"])
+        own = usual.set_index("lang")
         for i, lang in enumerate(self.langs):
-            own = (langs == lang) & (n > 0)
-            if own.sum() >= 30:
-                x, size = entropy[own, i], n[own]
-                self.mean[i] = np.average(x, weights=size)
-                square = (x - self.mean[i]) ** 2
-                self.spread[i] = max(square[size >= np.median(size)].mean(), 0.01), (square * size).mean()
+            mean, constant, share = pooled
+            if lang in own.index:
+                mean = own.at[lang, "mean"]
+                if own.at[lang, "texts"] >= LEAST_TEXTS:
+                    constant, share = own.loc[lang, ["constant", "share"]]
+            self.mean[i], self.spread[i] = mean, (max(constant, 0.01), share)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and whether it is accepted, for each text."""
@@ -139,40 +152,53 @@ class LanguageModel:
         return names, np.where(some, 1 / odds.sum(axis=1), 0.0), some & (lowest <= limit)
 
 
+def _usual_entropies(labelled: DataFrame, halves: dict[str, list[CharacterModel | None]]) -> pd.DataFrame:
+    """Per language the mean and variance of its texts' cross-entropy, each text measured by the model of the other half."""
+    shared = labelled.sparkSession.sparkContext.broadcast(halves)
+
+    def measured(batches):
+        for batch in slices(batches, most_bytes=16 << 20):
+            groups = pa.Table.from_batches([batch]).group_by(["lang", "half"]).aggregate([("text", "list")])
+            for lang, half, texts in zip(*(groups.column(c).to_pylist() for c in ("lang", "half", "text_list"))):
+                model = shared.value.get(lang, (None, None))[1 - half]
+                if model is not None:
+                    entropy, n = cross_entropies(pa.array(texts, pa.string()), [model])
+                    some = n > 0
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * some.sum(), pa.string()), pa.array(entropy[some, 0]), pa.array(n[some])],
+                                                     names=["lang", "entropy", "n"])
+
+    texts = Scratch(labelled.sparkSession, "language").keep(
+        labelled.select("text", "lang", "half").mapInArrow(measured, "lang string, entropy double, n double"))
+    means = texts.groupBy("lang").agg((F.sum(F.col("entropy") * F.col("n")) / F.sum("n")).alias("mean"),
+                                      F.percentile_approx("n", 0.5).alias("median"))
+    square = (F.col("entropy") - F.col("mean")) ** 2
+    return (texts.join(F.broadcast(means), "lang")      # one row per language
+            .groupBy("lang").agg(F.count("*").alias("texts"), F.first("mean").alias("mean"),
+                                 F.avg(F.when(F.col("n") >= F.col("median"), square)).alias("constant"),
+                                 F.avg(square * F.col("n")).alias("share")).toPandas())
+
+
 def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``doc_id, text, lang``; rows without text or lang are left out. None if none is left.
 
-    All texts are counted.  The models keep the MODEL_GRAMS n-grams that are most
-    frequent within their language, so their size doesn't grow with the data.
+    All texts are counted and measured, and the models keep every n-gram, so their size grows
+    with the number of distinct n-grams; the driver and each Python worker hold them in memory.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    counted = (labelled.select("text", "lang").mapInArrow(_counted, "lang string, gram string, n long")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = (counted.join(F.broadcast(totals), "lang")       # one row per language
-            .orderBy(F.desc(F.col("n") / F.col("total")), "lang", "gram").limit(MODEL_GRAMS)
-            .select("lang", "gram", "n").toPandas())
-    counted.unpersist()
-    if kept.empty:
+    labelled = (labelled.select("text", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+                .where("text is not null and lang is not null"))
+    counted = (labelled.mapInArrow(_counted, "lang string, gram string, n0 long, n1 long")
+               .groupBy("lang", "gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow())
+    if not counted.num_rows:
         return None
-    langs, models = [], []
-    for lang, own in kept.groupby("lang", sort=True):
-        points = np.frombuffer("".join(own["gram"]).encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
-        langs.append(lang)
-        models.append(CharacterModel(points, own["n"].to_numpy(float)))
+    langs, models, halves = sorted(pc.unique(counted["lang"]).to_pylist()), [], {}
+    for lang in langs:
+        own = counted.filter(pc.equal(counted["lang"], lang))
+        points = np.frombuffer("".join(own["gram"].to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
+        n = [own[c].to_numpy().astype(float) for c in ("n0", "n1")]
+        models.append(CharacterModel(points, n[0] + n[1]))
+        halves[lang] = [CharacterModel(points[x > 0], x[x > 0]) if x.any() else None for x in n]
     model = LanguageModel(langs, models)
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS)
-    shared = labelled.sparkSession.sparkContext.broadcast(models)    # bounded by MODEL_GRAMS
-
-    def measured(batches):
-        for batch in slices(batches):
-            entropy, n = cross_entropies(batch.column("text"), shared.value)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(list(entropy), pa.list_(pa.float64())), pa.array(n)],
-                                             names=["lang", "entropy", "n"])
-
-    sample = (labelled.join(F.broadcast(chosen.distinct()), "doc_id").select("text", "lang")
-              .mapInArrow(measured, "lang string, entropy array<double>, n double").toPandas())
-    model.calibrate(np.stack(sample["entropy"]), sample["n"].to_numpy(), sample["lang"].to_numpy())
+    model.calibrate(_usual_entropies(labelled, halves))
     return model
 
 
@@ -185,7 +211,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """
     if model is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)    # bounded by MODEL_GRAMS
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in slices(batches, most_bytes=16 << 20):

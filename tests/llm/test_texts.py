@@ -84,6 +84,15 @@ def test_languages_by_held_out_texts(docs_of, odd_texts):
     assert identify_language(docs, None).where("accepted").count() == 0
 
 
+def test_language_models_keep_every_ngram(docs_of):
+    # Words are made up for the test.
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2000)) for _ in range(30)]
+    model = fit_language_model(docs_of(texts, lang=["xa"] * 30))
+    distinct = {f"    {w} "[i:i + 5] for t in texts for w in t.split() for i in range(len(w) + 1)}
+    assert len(distinct) > 200_000 and len(model.models[0].levels[0][0]) == len(distinct)
+
+
 def test_toxicity_of_unseen_spellings():
     # Insults and texts are made up for the test.
     texts, toxic = [], []
