@@ -93,6 +93,18 @@ def test_language_models_keep_every_ngram(docs_of):
     assert len(distinct) > 200_000 and len(model.models[0].levels[0][0]) == len(distinct)
 
 
+def test_rare_languages_reject_junk(docs_of):
+    # Languages and junk are made up for the test.
+    rare = ["schu", "bert", "gno", "wulf"]
+    rng = random.Random(4)
+    junk = [" ".join("".join(rng.choices("schubertgnowlf", k=10)) for _ in range(40)) for _ in range(10)]
+    texts = [prose(i, 40) for i in range(100)] + [prose(i, 40, rare) for i in range(100, 130)] + junk
+    docs = docs_of(texts, lang=["xa"] * 100 + ["xb"] * 30 + [None] * 10)
+    model = fit_language_model(docs.where("doc_id < 120"))
+    kept = {r["doc_id"] for r in accepted_documents(docs, model).collect()}
+    assert kept == set(range(130))
+
+
 def test_toxicity_of_unseen_spellings():
     # Insults and texts are made up for the test.
     texts, toxic = [], []
