@@ -1,6 +1,6 @@
 """Licence notices in texts, by sentence identifiers and ordered rules.
 
-Sentences are normalised and looked up among known licence sentences, each with an
+Sentences are joined where lines wrap, normalised and looked up among known licence sentences, each with an
 identifier.  The identifiers of a text, in order, are then matched with rules; the
 longest comes first and takes its identifiers, so that a notice that quotes part of another isn't reported twice.
 """
@@ -8,6 +8,7 @@ longest comes first and takes its identifiers, so that a notice that quotes part
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from propensia.llm.words import slices
 
 # Known licence sentences, normalised: lower case, one space between words, marks dropped but for dots in numbers.
-# {v} stands for a version number.
+# {v} stands for a version number and {this} for words like "this project is", which may be missing.
 SENTENCES = {
-    "apache-header": r"licensed under the apache license version {v}(?: the license)?",
+    "apache-header": r"{this}licensed under the apache license version {v}(?: the license)?",
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at(?: http\S*| https\S*| www\S*)?.*",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "apache-see": r"see the license for the specific language governing permissions and limitations under the license",
-    "mit-name": r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
+    "mit-name": r"{this}(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
     "mit-title": r"(?:the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": r"the software is provided as is without warranty of any kind.*",
-    "bsd-name": r"(?:released|licensed|distributed) under the (?:2 clause |3 clause |new |simplified )?bsd licen[sc]e",
+    "bsd-name": r"{this}(?:released|licensed|distributed) under the (?:2 clause |3 clause |new |simplified )?bsd licen[sc]e",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met.*",
     "bsd-no-endorsement": r"neither the name of .* may be used to endorse or promote products derived from this software.*",
-    "gpl-name": r"(?:this work is |this program is |this software is )?licensed under the gnu general public license(?: version)? ?v?{v}(?: or later)?",
+    "gpl-name": r"{this}licensed under the gnu general public license(?: version)? ?v?{v}(?: or later)?",
     "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version {v} of the license or at your option any later version",
     "gpl-hope": r"this program is distributed in the hope that it will be useful but without any warranty.*",
-    "lgpl-name": r"(?:this work is |this library is )?licensed under the gnu lesser general public license(?: version)? ?v?{v}(?: or later)?",
+    "lgpl-name": r"{this}licensed under the gnu lesser general public license(?: version)? ?v?{v}(?: or later)?",
     "mpl-subject": r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? ?{v}",
-    "cc-name": r"(?:this work is )?licensed under (?:a |the )?(?:cc|creative commons) (?P<kind>by(?: nc)?(?: sa| nd)?) {v}(?: license)?",
+    "cc-name": r"{this}licensed under (?:a |the )?(?:cc|creative commons) (?P<kind>by(?: nc)?(?: sa| nd)?) {v}(?: license)?",
     "spdx": r"spdx license identifier (?P<kind>[a-z0-9. ]+?)",
     "reserved": r"all rights reserved",
 }
@@ -60,9 +61,20 @@ RULES = [
     (("reserved",), "proprietary"),
 ]
 # Each known sentence holds one of these, so other sentences needn't be normalised.
-_HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|as is|warrant|endorse|rights reserved|free software", re.I)
-_SENTENCE = re.compile(r"[^\n.!?]*+(?:[.!?]++(?!\s|$)[^\n.!?]*+)*+")
-_KNOWN = [(name, re.compile(pattern.replace("{v}", r"(?P<v>\d+(?:\.\d+)*)"))) for name, pattern in SENTENCES.items()]
+_HINT = re.compile(r"licen[sc]e|permi|copyright|redistribut|as is|warrant|endorse|rights\W+reserved|free software", re.I)
+# A sentence ends at its mark or at a line without words; comment marks aren't words.
+_END = re.compile(r"[.!?]++(?=\s|$)|\n[^\w\n]*+(?=\n)")
+_PART = re.compile(r"[^\n;]+")
+_THIS = r"(?:this (?:project|work|software|program|library|package|repository|code|file) is )?"
+
+
+def _compiled(pattern: str) -> re.Pattern:
+    """The pattern with line ends allowed between its words; it ends where a line does."""
+    pattern = pattern.replace("{this}", _THIS).replace("{v}", r"(?P<v>\d+(?:\.\d+)*)").replace(".* ", r"[\s\S]*? ")
+    return re.compile(f"(?:{pattern})".replace(" ", r"\s") + r"(?=\n|\Z)")
+
+
+_KNOWN = [(name, _compiled(pattern)) for name, pattern in SENTENCES.items()]
 
 
 def normalised(sentence: str) -> str:
@@ -70,21 +82,33 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", sentence.lower()))
 
 
+def _known_in(text: str, start: int, end: int) -> list[tuple[str, dict, int]]:
+    """Known sentences in a part of a text, each of one or more whole lines."""
+    parts = [(m.start(), plain) for m in _PART.finditer(text, start, end) if (plain := normalised(m[0]))]
+    joined = "\n".join(plain for _, plain in parts)
+    found, at, done = [], 0, 0
+    for place, plain in parts:
+        if at >= done:
+            for name, pattern in _KNOWN:
+                if match := pattern.match(joined, at):
+                    found.append((name, match.groupdict(), place))
+                    done = match.end()
+                    break
+        at += len(plain) + 1
+    return found
+
+
 def sentence_ids(text: str) -> list[tuple[str, dict, int]]:
     """Identifier, details and first character of each licence sentence of a text, in order."""
-    found = []
-    at = -1
+    found, ends, at = [], None, -1
     for hint in _HINT.finditer(text):
         if hint.start() < at:
             continue
-        start = max(text.rfind("\n", 0, hint.start()), *(text.rfind(m + " ", 0, hint.start()) for m in ".!?")) + 1
-        sentence = _SENTENCE.match(text, start)
-        at = max(sentence.end(), hint.end())
-        plain = normalised(text[start:at])
-        for name, pattern in _KNOWN:
-            if match := pattern.fullmatch(plain):
-                found.append((name, match.groupdict(), start))
-                break
+        if ends is None:
+            ends = [0, *(m.end() for m in _END.finditer(text)), len(text)]
+        k = bisect_right(ends, hint.start())
+        at = ends[k]
+        found += _known_in(text, ends[k - 1], at)
     return found
 
 
@@ -95,7 +119,7 @@ def licences_of(ids: list[tuple[str, dict, int]]) -> list[str]:
         for i in range(len(ids) - len(wanted) + 1):
             part = range(i, i + len(wanted))
             if not any(used[k] for k in part) and tuple(ids[k][0] for k in part) == wanted:
-                details = {k: (v or "").upper().replace(" ", "-") for k, v in ids[i][1].items()}
+                details = {k: "-".join((v or "").upper().split()) for k, v in ids[i][1].items()}
                 out.setdefault(licence.format(**{"v": "", "kind": ""} | details).strip("-"), ids[i][2])
                 for k in part:
                     used[k] = True

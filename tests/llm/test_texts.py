@@ -10,7 +10,7 @@ import pyarrow as pa
 from invented import prose
 from propensia.llm.host_reputation import judge_urls
 from propensia.llm.language import accepted_documents, fit_language_model, identify_language
-from propensia.llm.licences import scan_licences
+from propensia.llm.licences import licences_of, scan_licences, sentence_ids
 from propensia.llm.line_chunks import lines_of, remove_repeated_passages
 from propensia.llm.packing import VOCABULARY, pack_documents, piece_lengths
 from propensia.llm.personal_data import base_spans, find_personal_data, sanitise
@@ -156,3 +156,49 @@ def test_licences(docs_of, odd_texts):
     got = {r["doc_id"]: r["licences"] for r in scan_licences(docs_of(texts + odd_texts)).collect()}
     assert [got[i] for i in range(4)] == [["Apache-2.0"], ["MIT", "CC-BY-NC-4.0"], [], ["BSD-3-CLAUSE"]]
     assert all(got[4 + i] == [] for i in range(len(odd_texts)))
+
+
+def test_wrapped_licence_notices():
+    def found(text):
+        return licences_of(sentence_ids(text))
+
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    for text, licence in ((gpl, "GPL-3-or-later"), (apache, "Apache-2.0"), (mit, "MIT"), (bsd, "BSD-3-Clause")):
+        assert found(text) == found("# " + text.replace("\n", "\n# ")) == found(text.replace("\n", "\r\n")) == [licence]
+    assert [x[0] for x in sentence_ids(apache)] == ["apache-header", "apache-comply", "apache-copy", "apache-as-is", "apache-see"]
+    assert found("This project is licensed under the MIT License") == ["MIT"]
+    assert found("SPDX-License-Identifier: MIT\nimport os") == ["MIT"]
