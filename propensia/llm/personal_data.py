@@ -5,7 +5,8 @@ these isn't enough if the words around them point at the same person.  Over the
 corpus it is counted how often a term stands near an entity and how often at
 all.  From this follows how much of the information that the entity carries the term
 discloses: 1 if it only ever stands near that entity, 0 if it is independent of it.
-Terms above a threshold are generalised (numbers to their shape) or removed.
+Terms above a threshold are generalised (numbers to their shape) or removed, wherever
+they stand: they point at the person in other places and documents too.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.words import folded_words, slices
+from propensia.llm.words import Words, folded_words, slices
 from propensia.session import Scratch
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -114,6 +116,36 @@ def _word_counts(batches):
         yield pa.RecordBatch.from_arrays([bare, pa.array(n)], names=["term", "n"])
 
 
+def _hashed(batches):
+    for batch in batches:
+        terms = batch.column("term").to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_arrays([pa.array(pd.util.hash_array(terms, categorize=False).view(np.int64))], names=["hash"])
+
+
+def _occurrences(hashes):
+    """Every place of the terms with these hashes, outside pattern matches; ``hashes`` is a sorted broadcast array."""
+    def run(batches):
+        for batch in slices(batches):
+            words = Words(pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(batch.column("text"), ""))))
+            if not len(words.codes):
+                continue
+            bare = pc.utf8_trim(words.vocabulary, characters=MARKS).to_numpy(zero_copy_only=False)
+            wanted = np.isin(pd.util.hash_array(bare, categorize=False).view(np.int64), hashes.value)
+            terms, out = set(bare[wanted]), [[], [], [], []]
+            rows = np.unique(words.rows[wanted[words.codes]])
+            chosen = batch.take(pa.array(rows))
+            for doc_id, text in zip(chosen.column("doc_id").to_pylist(), chosen.column("text").to_pylist()):
+                spans = base_spans(text)
+                for word in _WORD.finditer(text):
+                    term = word[0].lower()
+                    if term in terms and not any(word.start() < e and word.end() > s for _, s, e in spans):
+                        for column, value in zip(out, (doc_id, term, word.start(), word.end())):
+                            column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                                             names=["doc_id", "term", "start", "end"])
+    return run
+
+
 def disclosure(together: Column, entity: Column, term: Column, total: Column) -> Column:
     """Pointwise mutual information of term and entity, as a share of the entity's information."""
     return F.log(together * total / (entity * term)) / F.log(total / entity)
@@ -122,8 +154,8 @@ def disclosure(together: Column, entity: Column, term: Column, total: Column) ->
 def find_personal_data(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array of (kind, start, end) in code points.
 
-    Pattern matches come by kind, then start; the terms that disclose an entity
-    near them follow as kind ``term``.  Null and empty texts have no spans.
+    Pattern matches come by kind, then start; all occurrences of terms that
+    disclose an entity anywhere follow as kind ``term``.  Null and empty texts have no spans.
     doc_id must be unique; other columns are ignored; an empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
@@ -138,9 +170,12 @@ def find_personal_data(docs: DataFrame, threshold: float = DISCLOSURE) -> DataFr
                           .groupBy("term").agg(F.sum("n").alias("term_n")))
     total = found.select(F.explode("spans")).count() + (counts.agg(F.sum("term_n")).first()[0] or 0) + 2
     share = disclosure(F.col("together"), F.greatest("entity_n", F.lit(1.0)), F.greatest("term_n", "together"), F.lit(float(total)))
-    telling = (frequent.join(entities, "entity").join(counts, "term")
-               .where(share >= threshold).select("entity", "term"))
-    added = (near.join(telling, ["entity", "term"]).groupBy("doc_id")
+    telling = scratch.keep(frequent.join(entities, "entity").join(counts, "term")
+                           .where(share >= threshold).select("term").distinct())
+    # Hashes leave out most words before the join; they take 8 bytes a telling term.
+    hashes = np.sort(telling.mapInArrow(_hashed, "hash long").toArrow()["hash"].to_numpy())
+    places = texts.mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(hashes)), "doc_id long, term string, start long, end long")
+    added = (places.unionByName(near.drop("entity")).join(telling, "term").groupBy("doc_id")
              .agg(F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("more")))
     return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
         "doc_id", F.concat("spans", F.coalesce("more", F.array().cast(SPANS))).alias("spans"))

@@ -150,6 +150,18 @@ def test_personal_data(docs_of, odd_texts):
     assert clean[0] is None and "Gorvald" not in clean[last] and "[email]" in clean[last]
 
 
+def test_telling_terms_are_marked_everywhere(docs_of):
+    # Names and addresses are made up for the test.
+    texts = [f"{prose(i, 9)} ask Gorvald at gorvald@mail.example today\n{prose(i + 90, 300)}" for i in range(20)]
+    texts[3] += " Then (Gorvald) left."
+    texts.append(f"{prose(200, 50)} \"Gorvald\" was here")
+    docs = docs_of(texts)
+    found = find_personal_data(docs)
+    clean = {r["doc_id"]: r["text"] for r in sanitise(docs, found).collect()}
+    assert not any("Gorvald" in t for t in clean.values())
+    assert clean[20] == texts[20].replace("Gorvald", "[...]")
+
+
 def test_licences(docs_of, odd_texts):
     texts = ["Text before. Licensed under the Apache License, Version 2.0. Text after.", "Released under the MIT License.\nLicensed under CC BY-NC 4.0.",
              "A licence to kill.", "SPDX-License-Identifier: BSD-3-Clause"]
