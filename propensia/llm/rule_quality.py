@@ -25,7 +25,7 @@ TREES = 40
 DEPTH = 4
 PENALTY = 0.0005            # of the L1 term; a larger one keeps fewer rules
 SEED = 11
-ROWS_OF_TASK = 50_000       # rows of statistics
+ROWS_OF_TASK = 10_000       # rows of statistics
 
 
 def _only(text: Column, unwanted: str) -> Column:
@@ -37,23 +37,23 @@ def _share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``_stats`` of the whole text's statistics; a null text counts as empty."""
-    t = F.coalesce(F.col(text), F.lit(""))
-    counted = docs.withColumn("_stats", F.struct(
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id, stats``: the statistics of each whole text; a null text counts as empty."""
+    t = F.coalesce("text", F.lit(""))
+    counted = docs.select("doc_id", F.struct(
         F.length(t).cast("double").alias("chars"), _only(t, r"^\p{Lu}").alias("upper"),
         _only(t, r"^\p{L}").alias("letters"), _only(t, r"\p{L}\p{M}\p{N}\s").alias("marks"),
         _only(t, r"^\p{N}").alias("digits"), _only(t, r"^\n").alias("breaks"),
-        F.filter(F.split(t, r"\s+"), lambda w: w != "").alias("words")))
-    s = {name: F.col(f"_stats.{name}") for name in ("chars", "upper", "letters", "marks", "digits", "breaks", "words")}
+        F.filter(F.split(t, r"\s+"), lambda w: w != "").alias("words")).alias("stats"))
+    s = {name: F.col(f"stats.{name}") for name in ("chars", "upper", "letters", "marks", "digits", "breaks", "words")}
     words, distinct = F.size(s["words"]).cast("double"), F.size(F.array_distinct(s["words"])).cast("double")
-    return counted.withColumn("_stats", F.struct(
+    return counted.select("doc_id", F.struct(
         s["chars"].alias("chars"), words.alias("words"),
         _share(s["upper"], s["letters"]).alias("upper"), _share(s["marks"], s["chars"]).alias("marks"),
         _share(s["marks"], words).alias("marks_per_word"), _share(s["digits"], s["chars"]).alias("digits"),
         _share(s["letters"], words).alias("word_length"), _share(s["breaks"], words).alias("breaks"),
         # Longer texts repeat more words, by about a root of their length.
-        _share(distinct, words).alias("distinct"), _share(distinct, F.pow(words, F.lit(0.8))).alias("variety")))
+        _share(distinct, words).alias("distinct"), _share(distinct, F.pow(words, F.lit(0.8))).alias("variety")).alias("stats"))
 
 
 STATISTICS = ["chars", "words", "upper", "marks", "marks_per_word", "digits", "word_length", "breaks", "distinct", "variety"]
@@ -106,7 +106,7 @@ class RuleModel:
     rules: tuple[tuple[Rule, float], ...]
     intercept: float
 
-    def score(self, stats: str = "_stats") -> Column:
+    def score(self, stats: str = "stats") -> Column:
         """The chance of a good text, as an expression over the statistics."""
         values = {name: F.col(f"{stats}.{name}") for name in STATISTICS}
         odds = F.lit(self.intercept)
@@ -117,15 +117,13 @@ class RuleModel:
 
 def fit_rule_model(labelled: DataFrame, label: str = "quality", trees: int = TREES, depth: int = DEPTH,
                    penalty: float = PENALTY) -> RuleModel:
-    """Learn from all rows of ``text`` and a 0/1 ``label``; rows with another label are left out.
+    """Learn from all rows of ``stats`` and a 0/1 ``label``; rows with another label are left out.
 
-    Only the statistics of the labelled texts are kept, in a written table; both fits run on it
-    distributed.  Where the labels don't hold both classes there are no rules, and every text
+    Both fits run distributed over a written table of the labelled statistics.  Where the labels don't hold both classes there are no rules, and every text
     gets the share of good ones, counted with one more text of each class: 0.5 without labels.
     """
     spark = labelled.sparkSession
-    known = (with_statistics(labelled.where(F.col(label).isin(0, 1)))
-             .select("_stats.*", F.col(label).cast("double").alias("_label")))
+    known = labelled.where(F.col(label).isin(0, 1)).select("stats.*", F.col(label).cast("double").alias("_label"))
     scratch = Scratch(spark, "quality")
     known = scratch.keep(known)
     n, good = known.agg(F.count("*"), F.coalesce(F.sum("_label"), F.lit(0.0))).first()
@@ -155,7 +153,7 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
 
     Null and empty texts are scored by their statistics, which are all 0.
     """
-    return with_statistics(docs.select("doc_id", "text")).select("doc_id", model.score().alias("score"))
+    return text_statistics(docs).select("doc_id", model.score().alias("score"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,6 +161,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "quality")
     held_out = fold("doc_id", 4) == 2
-    model = fit_rule_model(docs.join(labels.where(~held_out), "doc_id"))
-    return (score_quality(docs, model)
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+    # Written once, for the fit and the scores; a row is far shorter than its text.
+    stats = Scratch(spark, "quality").keep(text_statistics(docs))
+    model = fit_rule_model(stats.join(labels.where(~held_out), "doc_id"))
+    return stats.select("doc_id", held_out.alias("held_out"), model.score().alias("score"),
+                        (model.score() >= 0.7).cast("int").alias("predicted"))

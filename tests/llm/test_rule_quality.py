@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from invented import prose
-from propensia.llm.rule_quality import STATISTICS, fit_rule_model, score_quality, with_statistics
+from propensia.llm.rule_quality import STATISTICS, fit_rule_model, score_quality, text_statistics
 
 
 def invented_text(seed: int) -> tuple[str, int]:
@@ -19,10 +19,15 @@ def invented_text(seed: int) -> tuple[str, int]:
     return junk.get(kind, text), int(kind not in junk)
 
 
+def labelled_statistics(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    return text_statistics(docs).join(docs, "doc_id")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, *invented_text(i)) for i in range(300)] + [(300, "unlabelled", None), (301, "other", 7)]
-    return fit_rule_model(spark.createDataFrame(rows, "chars long, text string, quality int"), trees=10)
+    return fit_rule_model(labelled_statistics(spark, rows), trees=10)
 
 
 def test_held_out_texts(docs_of, model):
@@ -33,7 +38,7 @@ def test_held_out_texts(docs_of, model):
 
 def test_expression_equals_rules(docs_of, odd_texts, model):
     docs = docs_of(odd_texts)
-    stats = {r["doc_id"]: r["_stats"] for r in with_statistics(docs).collect()}
+    stats = {r["doc_id"]: r["stats"] for r in text_statistics(docs).collect()}
     for row in score_quality(docs, model).collect():
         own = {name: stats[row["doc_id"]][name] for name in STATISTICS}
         odds = model.intercept + sum(w for rule, w in model.rules
@@ -43,7 +48,7 @@ def test_expression_equals_rules(docs_of, odd_texts, model):
 
 
 def test_without_labels_of_both_classes(spark, docs_of):
-    rows = spark.createDataFrame([("good", 1), (None, 1), ("", 1)], "text string, quality int")
+    rows = labelled_statistics(spark, [(1, "good", 1), (2, None, 1), (3, "", 1)])
     docs = docs_of(["x", None])
     assert [r["score"] for r in score_quality(docs, fit_rule_model(rows)).collect()] == pytest.approx([0.8, 0.8])
     assert {r["score"] for r in score_quality(docs, fit_rule_model(rows.limit(0))).collect()} == {0.5}
