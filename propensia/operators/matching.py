@@ -5,25 +5,7 @@ the least Euclidean distance in a standardised feature space, with
 replacement.  Ties in the squared distance rounded to 9 places go to the
 lowest control key.
 
-The search is exact without comparing every target with every control:
-
-1. Controls with identical vectors are collapsed to their lowest key.
-2. A few low-cardinality features form a *cell key*.  The cell table
-   (distinct keys and their sizes) is bounded by the product of the key
-   features' domain sizes, which is checked, so it can be broadcast.
-3. Every target gets an upper bound ``r`` on its nearest distance: the
-   least distance to the controls of its own cell and to one fixed control.
-4. For each target the cells whose key alone is within ``r`` are
-   enumerated feature by feature (branch and bound on the partial sum) and
-   equi-joined to the controls of those cells.  A cell farther than ``r``
-   on its key features alone cannot hold a closer control, so the result is
-   exact.
-5. Large cells are split into chunks of bounded size by a hash of the
-   control key, so a cell holding a large share of the controls is spread
-   over many tasks instead of one.
-
-Candidates are reduced per target with ``min(struct(rounded distance,
-control key))``, which Spark aggregates partially before the shuffle.
+The search itself is :mod:`propensia.operators.neighbours`.
 """
 
 from __future__ import annotations
@@ -32,15 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from propensia.session import Scratch
 
-MAX_KEY_DOMAIN = 16        # largest domain of a feature used in the cell key
-MAX_CELLS = 50000          # bound on the product of key domains (cell table rows)
-MAX_KEY_FEATURES = 12
-CHUNK_ROWS = 2048          # controls per chunk of a cell
-TIE_PLACES = 9
+from propensia.operators.neighbours import nearest_neighbours
+from propensia.session import Scratch
 
 
 @dataclass(frozen=True)
@@ -105,148 +83,6 @@ def standardize(df: DataFrame, scaling: Scaling, keep: Sequence[str] = (),
     return df.select(*cols)
 
 
-def _sq_dist(n: int, a: str = "z", b: str = "c") -> Column:
-    total = None
-    for i in range(n):
-        d = F.col(f"{a}{i}") - F.col(f"{b}{i}")
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def _choose_key(controls: DataFrame, n: int) -> list[int]:
-    """Pick low-cardinality features with wide gaps between values for the cell key.
-
-    One aggregate gives each feature's approximate distinct count and
-    spread over the controls.  A feature prunes well when neighbouring
-    values lie far apart, so features are ranked by spread / (values - 1),
-    and taken while the product of their domain sizes stays within
-    ``MAX_CELLS``.
-    """
-    aggs = []
-    for i in range(n):
-        aggs += [F.approx_count_distinct(f"c{i}").alias(f"d{i}"), F.stddev_pop(f"c{i}").alias(f"s{i}")]
-    row = controls.agg(*aggs).first()
-    cand = [(row[f"s{i}"] or 0.0, int(row[f"d{i}"] or 0), i) for i in range(n)]
-    cand = [c for c in cand if 1 < c[1] <= MAX_KEY_DOMAIN and c[0] > 0]
-    cand.sort(key=lambda c: (-c[0] / (c[1] - 1), c[2]))
-    chosen, product = [], 1
-    for _, d, i in cand:
-        if len(chosen) >= MAX_KEY_FEATURES:
-            break
-        if product * d <= MAX_CELLS:
-            chosen.append(i)
-            product *= d
-    return sorted(chosen)
-
-
-def nearest_neighbours(targets: DataFrame, controls: DataFrame, n: int,
-                       target_key: str = "target_cust_no", control_key: str = "control_cust_no",
-                       slack: float = 0.0) -> DataFrame:
-    """Nearest control per target over columns ``z0..z{n-1}`` (targets) and ``c0..`` (controls).
-
-    ``targets`` has ``target_key`` and ``z*``; ``controls`` has
-    ``control_key`` and ``c*``.  With ``slack > 0`` cells whose key alone
-    is farther than ``r - slack`` are skipped: the answer is then at most
-    ``slack`` above the exact least distance, for less work.
-    """
-    zc = [f"c{i}" for i in range(n)]
-    # 1. Collapse identical control vectors to their lowest key.
-    scratch = Scratch(targets.sparkSession, "matching")
-    ctrl = scratch.keep(controls.groupBy(*zc).agg(F.min(control_key).alias(control_key)))
-    key = _choose_key(ctrl, n)
-    kc = [f"c{i}" for i in key]
-    # Exact domains of the key features: bounded by MAX_KEY_DOMAIN each.
-    domains: dict[int, list[float]] = {}
-    if key:
-        drow = ctrl.agg(*[F.array_sort(F.collect_set(f"c{i}")).alias(f"v{i}") for i in key]).first()
-        domains = {i: list(drow[f"v{i}"]) for i in key}
-        if math.prod(len(v) for v in domains.values()) > 4 * MAX_CELLS:
-            raise RuntimeError("cell key domains exceed their bound")
-    # 2. Cell table with chunk counts; bounded by the product of domains.
-    cells = (ctrl.groupBy(*kc).agg(F.count(F.lit(1)).alias("_size"))
-             .withColumn("_chunks", F.ceil(F.col("_size") / F.lit(CHUNK_ROWS)).cast("int"))
-             .drop("_size"))
-    cells_b = F.broadcast(cells)
-    if kc:
-        ctrl = ctrl.join(cells_b, kc)
-    else:
-        all_chunks = max(1, math.ceil(ctrl.count() / CHUNK_ROWS))
-        ctrl = ctrl.withColumn("_chunks", F.lit(all_chunks))
-    ctrl = scratch.keep(ctrl.withColumn(
-        "_chunk", F.pmod(F.xxhash64(control_key), F.col("_chunks")).cast("int")).drop("_chunks"))
-
-    tz = [f"z{i}" for i in range(n)]
-    tgt = targets.select(target_key, *tz)
-    # 3a. One fixed control (the lowest key) bounds every target's distance.
-    first = ctrl.orderBy(control_key).select(control_key, *zc).first()
-    if first is None:
-        return targets.sparkSession.createDataFrame(
-            [], f"{target_key} string, {control_key} string, sq_distance double")
-    fixed_d = None
-    for i in range(n):
-        d = F.col(f"z{i}") - F.lit(float(first[f"c{i}"]))
-        fixed_d = d * d if fixed_d is None else fixed_d + d * d
-    fixed = tgt.select(target_key, F.lit(first[control_key]).alias(control_key),
-                       fixed_d.alias("sq_distance"))
-
-    def pairs_in_cells(t_cells: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-        """Candidates from the controls of the cells named by ``key_cols`` on each target row."""
-        if kc:
-            with_chunks = t_cells.join(cells_b, [F.col(a) == F.col(b)
-                                                 for a, b in zip(key_cols, kc)])
-        else:
-            with_chunks = t_cells.withColumn("_chunks", F.lit(all_chunks))
-        with_chunks = with_chunks.withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-        conds = [F.col(a) == F.col(b) for a, b in zip(key_cols, kc)]
-        joined = with_chunks.drop(*kc).join(ctrl.withColumnRenamed("_chunk", "_cchunk"),
-                                            conds + [F.col("_chunk") == F.col("_cchunk")])
-        return joined.select(target_key, control_key, _sq_dist(n).alias("sq_distance"),
-                             *([F.col("_r")] if "_r" in t_cells.columns else []))
-
-    own_key = [f"z{i}" for i in key]
-    # 3b. Controls in each target's own cell.
-    own = _closest(pairs_in_cells(tgt, own_key).unionByName(fixed), target_key, control_key)
-    if not kc:
-        return own
-    bound = own.select(target_key, F.col("sq_distance").alias("_r"))
-    # 4. Enumerate other cells within the bound, one key feature at a time.
-    margin = 1e-9
-    enum = tgt.join(bound, target_key).withColumn(
-        "_lim", F.col("_r") * (1 + margin) + F.lit(margin) - F.lit(slack)).withColumn(
-        "_part", F.lit(0.0))
-    for i in key:
-        vals = F.array(*[F.lit(float(v)) for v in domains[i]])
-        enum = enum.withColumn(f"k{i}", F.explode(vals))
-        diff = F.col(f"z{i}") - F.col(f"k{i}")
-        enum = enum.withColumn("_part", F.col("_part") + diff * diff).where(
-            F.col("_part") <= F.col("_lim"))
-    same = None
-    for i in key:
-        eq = F.col(f"k{i}") == F.col(f"z{i}")
-        same = eq if same is None else same & eq
-    enum = enum.where(~same)
-    other = pairs_in_cells(enum.drop("_part", "_lim"), [f"k{i}" for i in key])
-    other = other.where(F.col("sq_distance") <= F.col("_r") * (1 + margin) + margin).drop("_r")
-    return _closest(own.unionByName(other), target_key, control_key)
-
-
-def _closest(candidates: DataFrame, target_key: str, control_key: str) -> DataFrame:
-    best = F.min(F.struct(F.bround("sq_distance", TIE_PLACES).alias("r"),
-                          F.col(control_key).alias("k"), F.col("sq_distance").alias("d")))
-    return (candidates.groupBy(target_key).agg(best.alias("b"))
-            .select(target_key, F.col("b.k").alias(control_key), F.col("b.d").alias("sq_distance")))
-
-
-def brute_force_neighbours(targets: DataFrame, controls: DataFrame, n: int,
-                           target_key: str = "target_cust_no",
-                           control_key: str = "control_cust_no") -> DataFrame:
-    """All-pairs search; only for testing the exact search on small inputs."""
-    pairs = targets.crossJoin(controls)
-    return _closest(pairs.select(target_key, control_key, _sq_dist(n).alias("sq_distance")),
-                    target_key, control_key)
-
-
 def match_frames(table: DataFrame, targets: DataFrame, features: Sequence[str],
                  scaling: Scaling, key: str = "cust_no"):
     """(targets, controls) of a zero-filled table in the shape the search expects."""
@@ -266,7 +102,7 @@ def matched_pairs(table: DataFrame, targets: DataFrame, features: Sequence[str],
     fitted :class:`Scaling`.  Returns the pairs and the scaling used.
     """
     from propensia.operators.cohorts import split_by_targets
-    # Read by the scaling fit, the key choice and both sides of the search.
+    # Read by the scaling fit and both sides of the search.
     filled = Scratch(table.sparkSession, "matching").keep(zero_fill(table, features))
     if scaled is True:
         scaling = fit_scaling(split_by_targets(filled, targets, key)[0], features)

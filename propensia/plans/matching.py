@@ -109,13 +109,13 @@ NEAREST_CONTROLS_UNSCALED_SQL = _pairs_sql(False)
 
 
 def approx_nearest_controls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A near control per target, at most 1.0 above the least squared distance.
+    """A near control per target, at most 0.5 above the least squared distance and mostly the nearest.
 
-    Cells whose key alone is within 1.0 of the current bound are skipped,
-    which trims the search on large control pools.
+    Parts of the control pool that could lower the distance by less than that are left out, which
+    trims the search on large pools.
     """
     table, targets = _inputs(spark, base_dir)
-    return Mt.matched_pairs(table, targets, MATCH_FEATURES, scaled=True, slack=1.0)[0]
+    return Mt.matched_pairs(table, targets, MATCH_FEATURES, scaled=True, slack=0.5)[0]
 
 
 def matched_pair_balance(spark: SparkSession, base_dir: str) -> DataFrame:

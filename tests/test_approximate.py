@@ -1,7 +1,7 @@
 """Approximate queries stay within their stated error against exact answers."""
 
 from oracle import duckdb_frame
-from propensia.plans import explore
+from propensia.plans import explore, matching
 
 
 def test_approx_distinct_traders_daily(spark, data_dir):
@@ -16,3 +16,12 @@ def test_approx_distinct_traders_daily(spark, data_dir):
             assert got[day] == n
         else:
             assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_approx_nearest_controls(spark, data_dir):
+    """Every target has a control, nine in ten the nearest, and none is much farther than that."""
+    got = {r[0]: r[2] for r in matching.approx_nearest_controls(spark, data_dir).collect()}
+    exact = {r[0]: r[2] for r in matching.matched_controls(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    assert sum(got[k] <= exact[k] + 1e-6 for k in exact) >= 0.9 * len(exact)
+    assert all(exact[k] - 1e-6 <= got[k] <= exact[k] + 0.5 + 1e-6 for k in exact)

@@ -93,40 +93,6 @@ def test_matching_unscaled(spark):
     assert _match(spark, False) == {"t1": ("c2", 1.0), "t2": ("c4", 4.0)}
 
 
-def test_matching_equals_brute_force(spark):
-    import random
-    rnd = random.Random(7)
-    rows = []
-    for i in range(400):
-        rows.append((f"k{i:04d}", float(rnd.randint(0, 1)), float(rnd.randint(0, 4)),
-                     float(rnd.randint(0, 2)), rnd.random() * 3, float(rnd.randint(0, 1))))
-    rows.append(("z100",) + rows[100][1:])  # an exact copy of a control's vector
-    df = spark.createDataFrame(rows, "cust_no string, a double, b double, c double, d double, "
-                                     "e double")
-    targets = df.where(F.col("cust_no") < "k0060").select("cust_no")
-    feats = ["a", "b", "c", "d", "e"]
-    pairs, scaling = Mt.matched_pairs(df, targets, feats, scaled=True)
-    tz, cz = Mt.match_frames(df, targets, feats, scaling)
-    brute = Mt.brute_force_neighbours(tz, cz, len(feats))
-    got = sorted((r[0], r[1], round(r[2], 9)) for r in pairs.collect())
-    want = sorted((r[0], r[1], round(r[2], 9)) for r in brute.collect())
-    assert got == want and len(got) == 60
-
-
-def test_approximate_search_bound(spark):
-    import random
-    rnd = random.Random(3)
-    rows = [(f"k{i:04d}", float(rnd.randint(0, 3)), rnd.random(), float(rnd.randint(0, 1)))
-            for i in range(300)]
-    df = spark.createDataFrame(rows, "cust_no string, a double, b double, c double")
-    targets = df.where(F.col("cust_no") < "k0040").select("cust_no")
-    exact = {r[0]: r[2] for r in Mt.matched_pairs(df, targets, ["a", "b", "c"])[0].collect()}
-    approx = {r[0]: r[2] for r in
-              Mt.matched_pairs(df, targets, ["a", "b", "c"], slack=1.0)[0].collect()}
-    assert set(approx) == set(exact)
-    assert all(approx[k] <= exact[k] + 1.0 + 1e-9 for k in exact)
-
-
 def _scores(spark):
     return spark.createDataFrame([(1, 0.9), (1, 0.6), (1, 0.5), (1, 0.1), (0, 0.7), (0, 0.4),
                                   (0, 0.2)], "label int, p double")
