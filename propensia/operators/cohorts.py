@@ -22,7 +22,7 @@ from propensia.operators.profile import (PRODUCTS, PROFILE_FEATURES, RECENCY_ANC
                                          TENURE_ANCHOR, profile_feature_columns,
                                          recency_feature_columns)
 from propensia.operators.snapshots import (CUTOFF, MISSING_DAYS, TradeLog, Windows,
-                                           finish_features, window_aggregates)
+                                           finish_features, window_aggregates, window_days)
 
 RECENCY_FEATURES = [f"{p}_ever" for p in PRODUCTS] + [f"{p}_years" for p in PRODUCTS]
 TRADE_FEATURES = ["risk_code", "invest_code", "txn_count", "active", "days_since_last",
@@ -56,6 +56,11 @@ def feature_table(profile: DataFrame, recent: DataFrame, log: TradeLog, targets:
     rec = rec.withColumn("_has_recent", F.lit(1))
     tgt = targets.select(F.col(key), F.lit(1).alias("_is_target"))
     trades = log.df.select(*log.columns())
+    if population == "targets":
+        # Others leave before anything is shuffled, and days that no window holds aren't read.
+        ids = targets.select(key).distinct()
+        trades = window_days(log, cut, windows, with_label).df.select(*log.columns()).join(ids, key, "left_semi")
+        prof, rec = (df.join(ids, key, "left_semi") for df in (prof, rec))
     stacked = (trades.unionByName(prof, allowMissingColumns=True)
                .unionByName(rec, allowMissingColumns=True)
                .unionByName(tgt, allowMissingColumns=True))

@@ -3,12 +3,11 @@
 A snapshot describes each customer as of a cutoff day ``T``: activity in the
 lookback ``T-89..T`` (counts, first and last day, mean codes, three trailing
 30-day buckets) and whether the customer trades in the label window
-``T+1..T+30``.  Many cutoffs are computed in one pass: every trade row is
-tagged with the cutoffs whose windows it falls in (a generator inside the
-scan stage, no join), and a single grouped aggregate on ``(key, cutoff)``
-produces every feature.  The aggregate is partial on the map side, so a
-customer holding a large share of the rows is collapsed to one row per task
-before the shuffle.
+``T+1..T+30``.  Many cutoffs are computed in one pass over the log.  The rows
+are first summed up by customer and day, which collapses a customer holding a
+large share of them.  These short day rows are dealt out by customer, and only
+then copied to the cutoffs whose windows hold their day and summed again, so
+however many cutoffs there are, no copies are shuffled.
 """
 
 from __future__ import annotations
@@ -141,22 +140,55 @@ def finish_features(df: DataFrame, log: TradeLog, t: Column, windows: Windows =
     return df.select(*cols)
 
 
+def window_days(log: TradeLog, cutoffs: Sequence[int], windows: Windows = Windows(), with_label: bool = True) -> TradeLog:
+    """The log without days outside all windows; the bounds are literals, so the scan applies them."""
+    last = max(cutoffs) + (windows.horizon if with_label else 0)
+    return log.with_df(log.df.where(F.col(log.day).between(min(cutoffs) - windows.lookback + 1, last)))
+
+
+def daily_activity(log: TradeLog) -> DataFrame:
+    """One row per key and day, null days included: ``_rows``, ``_amounts`` and the sum and number of each known code."""
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count(log.amount or F.lit(1)).alias("_amounts")]
+    for name, code in (("risk", log.risk), ("invest", log.invest)):
+        if code:
+            aggs += [F.sum(code).alias(f"_{name}_sum"), F.count(code).alias(f"_{name}_n")]
+    return log.df.groupBy(log.key, log.day).agg(*aggs)
+
+
+def _summed_windows(log: TradeLog, t: Column, windows: Windows, with_label: bool) -> list[Column]:
+    """What :func:`window_aggregates` gives, from the rows of :func:`daily_activity`."""
+    d = F.col(log.day)
+    in_lb = d.between(windows.lookback_start(t), t)
+
+    def total(condition, column):
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+
+    aggs = [total(in_lb, "_rows").alias("_n"), F.min(F.when(in_lb, d)).alias("_first"), F.max(F.when(in_lb, d)).alias("_last")]
+    for name, code in (("risk", log.risk), ("invest", log.invest)):
+        if code:
+            aggs.append(F.try_divide(total(in_lb, f"_{name}_sum").cast("double"), total(in_lb, f"_{name}_n").cast("double")).alias(f"_{name}"))
+    aggs += [total(d.between(*windows.bucket_bounds(t, i)), "_amounts").alias(f"bucket_{i}") for i in range(windows.n_buckets)]
+    if with_label:
+        aggs.append(F.max(F.when(d.between(t + 1, t + windows.horizon), F.lit(1))).alias("_label"))
+    return aggs
+
+
 def snapshot_features(log: TradeLog, cutoffs: Sequence[int], windows: Windows = Windows(),
                       population: str = "log", label_until: int | None = None,
                       with_label: bool = True) -> DataFrame:
-    """Trade-window features per ``(key, cutoff)`` in one aggregate.
+    """Trade-window features per ``(key, cutoff)``.
 
     ``population="log"``: every key of the log at every cutoff, defaults
     filled where the lookback is empty.  ``population="active"``: only keys
     with at least one lookback row at that cutoff.
     """
-    base = log.df.select(*log.columns())
     every = population == "log"
     if population not in ("log", "active"):
         raise ValueError("population is 'log' or 'active'")
-    tagged = tag_cutoffs(base, log.day, cutoffs, windows, every_cutoff=every)
+    days = daily_activity(log if every else window_days(log, cutoffs, windows, with_label)).repartition(log.key)
+    tagged = tag_cutoffs(days, log.day, cutoffs, windows, every_cutoff=every)
     t = F.col(CUTOFF)
-    agg = tagged.groupBy(log.key, CUTOFF).agg(*window_aggregates(log, t, windows, with_label))
+    agg = tagged.groupBy(log.key, CUTOFF).agg(*_summed_windows(log, t, windows, with_label))
     if not every:
         agg = agg.where(F.col("_n") > 0)
     return finish_features(agg, log, t, windows, label_until, with_label, keep=(log.key, CUTOFF))

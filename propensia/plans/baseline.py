@@ -22,11 +22,14 @@ def _target_flags(spark: SparkSession, base_dir: str, flags: dict[str, tuple[int
     """Per target customer, 1/0 flags for a wm_txn row in each named day range.
 
     Targets and trades are stacked and reduced by one aggregate on the key.
+    Days outside all ranges aren't read, and trades of others leave before the shuffle.
     """
     targets = read_extract(spark, base_dir, "target_cust").select(
         "cust_no", F.lit(1).alias("_t"))
     d = F.col("txn_dt")
-    trades = read_extract(spark, base_dir, "wm_txn").select(
+    first, last = min(lo for lo, _ in flags.values()), max(hi for _, hi in flags.values())
+    log = read_extract(spark, base_dir, "wm_txn").where(d.between(first, last))
+    trades = log.join(targets.select("cust_no").distinct(), "cust_no", "left_semi").select(
         "cust_no", *[F.when(d.between(lo, hi), 1).alias(name) for name, (lo, hi) in flags.items()])
     stacked = targets.unionByName(trades, allowMissingColumns=True)
     return (stacked.groupBy("cust_no")

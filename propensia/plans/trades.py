@@ -196,7 +196,9 @@ def scoring_snapshot_features(spark: SparkSession, base_dir: str) -> DataFrame:
     log = wm_log(spark, base_dir)
     targets = read_extract(spark, base_dir, "target_cust").select(
         "cust_no", F.lit(1).alias("_is_target"))
-    stacked = log.df.select(*log.columns()).unionByName(targets, allowMissingColumns=True)
+    trades = snap.window_days(log, [SCORE_CUTOFF], with_label=False).df.select(*log.columns())
+    trades = trades.join(targets.select("cust_no").distinct(), "cust_no", "left_semi")
+    stacked = trades.unionByName(targets, allowMissingColumns=True)
     t = F.lit(SCORE_CUTOFF)
     agg = (stacked.groupBy("cust_no")
            .agg(*snap.window_aggregates(log, t, with_label=False),

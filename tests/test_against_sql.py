@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from propensia.plans import baseline, explore, features, matching, trades
+from propensia.plans import baseline, behaviour, explore, features, matching, trades
 
 CASES = [
     (trades, "lookback_trades"), (trades, "distinct_traders"), (trades, "customer_trade_counts"),
@@ -22,7 +22,7 @@ CASES = [
     (explore, "duplicate_trade_audit"),
     (baseline, "baseline_confusion_matrix"), (baseline, "baseline_classification_report"),
     (baseline, "baseline_precision_recall"), (baseline, "predicted_buyer_count"),
-    (baseline, "submission_file"),
+    (baseline, "submission_file"), (behaviour, "page_buyer_lift"), (behaviour, "cross_sell_matrix"),
     (matching, "target_standardization_stats"), (matching, "standardized_match_features"),
     (matching, "matched_controls"), (matching, "nearest_controls_unscaled"),
     (matching, "matched_pair_balance"), (matching, "training_cohort"),

@@ -1,6 +1,8 @@
 """Physical-plan checks: pushdown, pruning, one shuffle, no Python in the hot path."""
 
-from propensia.plans import features, matching, trades
+import pytest
+
+from propensia.plans import baseline, features, matching, trades
 
 
 def _plan(df):
@@ -23,8 +25,25 @@ def test_training_table_is_one_shuffle_without_python(spark, data_dir):
         assert python_node not in plan
 
 
-def test_matching_has_no_python_or_cartesian_product(spark, data_dir):
+def test_matching_has_no_row_by_row_python_or_cartesian_product(spark, data_dir):
     plan = _plan(matching.matched_controls(spark, data_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("job", [features.wm_scoring_table, features.holdout_cohort, trades.scoring_snapshot_features,
+                                 baseline.baseline_confusion_matrix, baseline.activity_rule_scores])
+def test_target_jobs_read_only_their_days_and_drop_others_first(spark, data_dir, job):
+    plan = _plan(job(spark, data_dir))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "wm_txn" in line]
+    assert scans and all("GreaterThanOrEqual(txn_dt," in line and "LessThanOrEqual(txn_dt," in line for line in scans)
+    above_log = plan[:plan.index("wm_txn.parquet")]
+    assert above_log.rfind("LeftSemi") > above_log.rfind("Exchange hashpartitioning(cust_no")
+
+
+@pytest.mark.parametrize("job", [trades.daily_cutoff_snapshots, trades.days_since_last])
+def test_snapshots_shuffle_day_rows_only(spark, data_dir, job):
+    plan = _plan(job(spark, data_dir))
+    assert "GreaterThanOrEqual(txn_dt," in plan and "hashpartitioning(cust_no#" in plan
+    assert not any("cutoff" in line for line in plan.splitlines() if "Exchange" in line)
