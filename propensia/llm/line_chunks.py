@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensia.llm.key_filter import KeyFilter, with_known_keys
 from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
@@ -25,6 +26,8 @@ WORDS_A_LINE = 15       # of so many words in a row one starts a line, so any 50
 LEAST_LINES = 2         # a removed passage has at least so many lines
 LEAST_WORDS = 20        # and at least so many words
 
+REPEATS = "_repeated_pairs_of_lines"    # a column beside those of the documents
+
 OTHER, SPACE, STOP, FULL_STOP, IDEOGRAPH = range(5)
 # Marks that end a sentence without white space after them.
 _FULL_STOPS = "\u3002\uff01\uff1f\uff0e\uff61\u0964\u0965\u06d4\u061f\u0589\u1362\u1367\u104b\u17d4"
@@ -165,7 +168,7 @@ def without_passages(texts: list[str], repeats: list[list[tuple]], least_lines:
 def _cleaned(least_lines: int, least_words: int):
     def run(batches):
         for batch in slices(batches):
-            repeats = batch.column("repeats")
+            repeats = batch.column(REPEATS)
             changed = repeats.is_valid().to_numpy(zero_copy_only=False)
             some = np.flatnonzero(changed)
             own = repeats.take(pa.array(some))
@@ -178,7 +181,7 @@ def _cleaned(least_lines: int, least_words: int):
             for row, (text, passages[row], removed[row]) in zip(some, found):
                 texts.append(text)
             text = pc.replace_with_mask(batch.column("text"), pa.array(changed), pa.array(texts, pa.string()))
-            names = [n for n in batch.schema.names if n not in ("text", "repeats")]
+            names = [n for n in batch.schema.names if n not in ("text", REPEATS)]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), text, pa.array(passages), pa.array(removed)],
                                              names=[*names, "text", "removed_passages", "removed_chars"])
     return run
@@ -201,13 +204,14 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("pair").alias("wanted"))
     models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "pair long, first_doc long, first_line long, model string"))
     # A single join, so that Spark can split the rows of a very common pair.  A pair that shares a line with its first occurrence is no repeat.
-    again = pairs.join(models, "pair").where("doc_id <> first_doc or line > first_line + 1")
-    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "model")).alias("repeats"))
+    # Most pairs occur once; those are left out before the join.
+    again = with_known_keys(pairs, "pair", KeyFilter(models, "pair")).join(models, "pair").where("doc_id <> first_doc or line > first_line + 1")
+    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "model")).alias(REPEATS))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest),
                         "text string, removed_passages long, removed_chars long"])
-    out = joined.select(*[f.name for f in rest], "text", "repeats").mapInArrow(
+    out = joined.select(*[f.name for f in rest], "text", REPEATS).mapInArrow(
         _cleaned(least_lines, least_words), schema)
     return out.select(*docs.columns, "removed_passages", "removed_chars")
 

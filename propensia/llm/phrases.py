@@ -3,8 +3,9 @@
 Occurrences are counted in tries with burstable containers: below each first word lies a plain hash
 table from the rest of a phrase to its count, which is dealt out by the next word once it grows
 too large.  A task whose trie is full writes its largest subtrees as sorted runs, and Spark sums
-the runs of all tasks.  Words are counted first, then pairs, then longer phrases; as no phrase is
-more frequent than a part of it, each step skips phrases with a part that is known to be rare.
+the runs of all tasks.  No phrase is more frequent than the pairs and triples of neighbouring words in it.
+So these are counted first, by their hashes alone, which can only make them look more frequent, and
+phrases with a part that is rare even so never enter a trie.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from propensia.llm.key_filter import KeyFilter
 from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
@@ -26,7 +28,6 @@ LEAST = 100                 # occurrences of a phrase
 BEST = 2000                 # phrases reported for each language
 BURST = 2048                # phrases in a container of the trie
 MOST_HELD = 400_000         # phrases in a task's trie, some 100 MB
-FILTER_BITS = 1 << 26       # of the filter of frequent phrases: 8 MB, however many there are
 UNKNOWN = "und"
 COUNTED = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
 
@@ -115,52 +116,50 @@ def _hashes(strings: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.asarray(strings.to_numpy(zero_copy_only=False), object), categorize=False) if len(strings) else np.zeros(0, np.uint64)
 
 
-def _bits_of(lang: np.ndarray, *words: np.ndarray) -> np.ndarray:
-    """The place in the filter of phrases, given the hashes of their language and words."""
-    key = lang
-    for word in words:
-        key = key * STEP + word
-    return (mix(key) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-class FrequentPhrases:
-    """A filter of fixed size that knows all frequent phrases of ``size`` words; it may take some rare ones for frequent."""
-
-    def __init__(self, phrases: DataFrame, size: int):
-        def places(batches):
-            for batch in batches:
-                if batch.num_rows:
-                    words = pc.split_pattern(batch.column("phrase"), " ").flatten()
-                    bits = _bits_of(_hashes(batch.column("lang")), *(_hashes(words[i::size]) for i in range(size)))
-                    yield pa.RecordBatch.from_arrays([pa.array(bits)], names=["at"])
-
-        slots = (phrases.select("lang", "phrase").mapInArrow(places, "at long")
-                 .groupBy(F.shiftright("at", 6).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toArrow())
-        self.size, self.bits = size, np.zeros(FILTER_BITS // 64, np.int64)
-        self.bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
-
-    def holds(self, lang: np.ndarray, *words: np.ndarray) -> np.ndarray:
-        at = _bits_of(lang, *words)
-        return (self.bits[at >> 6] >> (at & 63) & 1).astype(bool)
-
-
-def _phrases_of(pieces: _Pieces, lang: np.ndarray, lang_hashes: np.ndarray, sizes: Sequence[int], known: FrequentPhrases | None):
-    """For each size the first place of each distinct phrase and its count."""
-    linked = pieces.followed.copy()
-    if known is not None and len(linked):
-        words = _hashes(pieces.vocabulary)[pieces.codes]
-        if known.size == 1:
-            frequent = known.holds(lang_hashes[lang], words)
-            linked[:-1] &= frequent[:-1] & frequent[1:]
-        else:
-            at = np.flatnonzero(linked)
-            linked[at] = known.holds(lang_hashes[lang[at]], words[at], words[at + 1])
+def _parts(pieces: _Pieces, lang: np.ndarray, lang_hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where two words follow each other in a piece, and a hash of their language and both of them; then the same for three."""
+    at = np.flatnonzero(pieces.followed)
+    words = _hashes(pieces.vocabulary)[pieces.codes] if len(at) else np.zeros(0, np.uint64)
+    keys = lang_hashes[lang[at]] * STEP + words[at] if len(at) else words
+    for size in (2, 3):
+        keys = keys * STEP + words[at + size - 1]
+        yield at, mix(keys)
+        more = pieces.followed[at + 1]
+        at, keys = at[more], keys[more]
+
+
+def _languages(batch: pa.RecordBatch, pieces: _Pieces) -> tuple[np.ndarray, pa.Array]:
+    """The language of each word, as a place in the languages of the batch."""
+    names = batch.column("lang").dictionary_encode()
+    return names.indices.to_numpy(zero_copy_only=False).astype(np.int64)[pieces.row], names.dictionary
+
+
+def frequent_parts(docs: DataFrame, size: int, least: int) -> KeyFilter:
+    """All pairs (``size`` 2) or triples (3) of words with at least ``least`` occurrences, by their hashes."""
+    def counted(batches):
+        for batch in slices(batches):
+            pieces = _Pieces(batch.column("text"))
+            lang, names = _languages(batch, pieces)
+            keys = list(_parts(pieces, lang, _hashes(names)))[size - 2][1]
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], names=["key", "n"])
+
+    counts = docs.mapInArrow(counted, "key long, n int").groupBy("key").agg(F.sum("n").alias("n"))
+    return KeyFilter(counts.where(F.col("n") >= least), "key")
+
+
+def _phrases_of(pieces: _Pieces, lang: np.ndarray, parts: Sequence[np.ndarray], sizes: Sequence[int]):
+    """For each size the first place of each distinct phrase and its count.
+
+    ``parts`` tells of each word whether the pair, and whether the triple, that it begins may be in a phrase.
+    """
     ids = lang * len(pieces.vocabulary) + pieces.codes
     at = np.arange(len(ids))
     for size in range(1, max(sizes) + 1):
         if size > 1:
-            at = at[at + size - 2 < len(linked)]
-            at = at[linked[at + size - 2]]
+            part = min(size, 3)
+            at = at[at + size < len(ids) + 1]
+            at = at[parts[part - 2][at + size - part]]
             ids[at] = ids[at] * len(pieces.vocabulary) + pieces.codes[at + size - 1]
         _, first, inverse, counts = np.unique(ids[at], return_index=True, return_inverse=True, return_counts=True)
         ids[at] = inverse
@@ -176,22 +175,28 @@ def _run(items, langs: list[str], words: list[str]) -> pa.RecordBatch:
                                       schema=COUNTED)
 
 
-def _counting(sizes: Sequence[int], known, most_held: int):
+def _words(batches):
+    """``lang, phrase, f`` of the single words of each batch."""
+    for batch in slices(batches):
+        pieces = _Pieces(batch.column("text"))
+        lang, names = _languages(batch, pieces)
+        for _, first, counts in _phrases_of(pieces, lang, (), (1,)):
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[first])), pieces.vocabulary.take(pa.array(pieces.codes[first])),
+                                              pa.array(counts)], names=["lang", "phrase", "f"])
+
+
+def _counting(longest: int, frequent, most_held: int):
     def run(batches):
         trie, words, langs = PhraseTrie(), {}, {}
-        for batch in slices(batches, most_bytes=8 << 20):
+        for batch in slices(batches):
             pieces = _Pieces(batch.column("text"))
-            names = batch.column("lang").dictionary_encode()
-            lang = names.indices.to_numpy(zero_copy_only=False).astype(np.int64)[pieces.row]
-            found = _phrases_of(pieces, lang, _hashes(names.dictionary), sizes, known and known.value)
-            if sizes == (1,):       # words have nothing below them
-                for _, first, counts in found:
-                    yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(lang[first])), pa.array(np.ones(len(first), np.int32)),
-                                                      pieces.vocabulary.take(pa.array(pieces.codes[first])), pa.array(counts)], schema=COUNTED)
-                continue
-            lang_ids = np.array([langs.setdefault(x, len(langs)) for x in names.dictionary.to_pylist()], np.int64)
+            lang, names = _languages(batch, pieces)
+            parts = [np.zeros(len(lang), bool) for _ in range(2)]
+            for i, (at, keys) in enumerate(_parts(pieces, lang, _hashes(names))):
+                parts[i][at] = frequent is None or frequent.value[i].holds(keys)
+            lang_ids = np.array([langs.setdefault(x, len(langs)) for x in names.to_pylist()], np.int64)
             ids = np.full(len(pieces.vocabulary), -1)
-            for size, first, counts in found:
+            for size, first, counts in _phrases_of(pieces, lang, parts, range(2, longest + 1)):
                 columns = [pieces.codes[first + i] for i in range(size)]
                 used = np.unique(np.concatenate(columns))
                 used = used[ids[used] < 0]
@@ -209,15 +214,23 @@ def _counting(sizes: Sequence[int], known, most_held: int):
     return run
 
 
-def count_phrases(docs: DataFrame, sizes: Sequence[int], known: FrequentPhrases | None = None, most_held: int = MOST_HELD) -> DataFrame:
-    """``lang, size, phrase, f``: how often each phrase of the given sizes occurs in the pieces of all texts.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
 
-    With ``known``, phrases that hold a part which isn't in that filter are left out.
-    """
-    shared = known and docs.sparkSession.sparkContext.broadcast(known)     # of fixed size
-    rows = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    return (rows.mapInArrow(_counting(tuple(sizes), shared, most_held), "lang string, size int, phrase string, f long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")))
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``lang, phrase, f``: how often each word occurs."""
+    return _texts(docs).mapInArrow(_words, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = 1, most_held: int = MOST_HELD) -> DataFrame:
+    """``lang, size, phrase, f``: how often each phrase of two words or more occurs, if at least ``least`` times."""
+    texts = _texts(docs)
+    frequent = None
+    if least > 1:       # two filters of fixed size; counted one by one, the hashes of a task fit in its memory
+        frequent = docs.sparkSession.sparkContext.broadcast([frequent_parts(texts, size, least) for size in (2, 3)])
+    return (texts.mapInArrow(_counting(longest, frequent, most_held), "lang string, size int, phrase string, f long")
+            .groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
 def _joined(words: Column, start, length) -> Column:
@@ -235,17 +248,12 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, be
     ``und``.  All occurrences count; only those of phrases rarer than ``least`` aren't reported.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
-    words = scratch.keep(count_phrases(docs, (1,)))
+    words = scratch.keep(count_words(docs))
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = words.where(F.col("f") >= least)
-    pairs = scratch.keep(count_phrases(docs, (2,), FrequentPhrases(frequent, 1)).where(F.col("f") >= least))
-    phrases = pairs
-    if longest > 2:
-        longer = count_phrases(docs, range(3, longest + 1), FrequentPhrases(pairs, 2)).where(F.col("f") >= least)
-        phrases = pairs.unionByName(scratch.keep(longer))
+    phrases = scratch.keep(count_phrases(docs, longest, least))
 
     own = F.split("phrase", " ")
-    every = frequent.unionByName(phrases)
+    every = words.where(F.col("f") >= least).unionByName(phrases.drop("size"))
     # What is as frequent as a phrase one word longer never occurs without it.
     inner = (phrases.where("size > 2").withColumn("phrase", F.explode(F.array(
         _joined(own, 1, F.size(own) - 1), _joined(own, 2, F.size(own) - 1)))).select("lang", "phrase", "f").distinct())

@@ -56,7 +56,7 @@ def test_phrases_equal_plain_ones(spark, rows):
 
 def test_full_tries_are_written_in_runs(spark, rows):
     docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
-    got = {(r["lang"], tuple(r["phrase"].split(" "))): r["f"] for r in count_phrases(docs, (2, 3, 4, 5), most_held=50).collect()}
+    got = {(r["lang"], tuple(r["phrase"].split(" "))): r["f"] for r in count_phrases(docs, most_held=50).collect()}
     want = {(lang, p): n for lang, f in plain_counts(rows).items() for p, n in f.items() if len(p) > 1}
     assert got == want
 

@@ -36,8 +36,9 @@ def test_repeated_passages_go_and_the_rest_stays(docs_of, odd_texts):
     passage = prose(80, 70)
     hosts = [prose(i, 50) for i in (81, 82, 83)]
     texts = odd_texts + [f"{hosts[0]}. {passage} {hosts[0][::-1]}", f"{hosts[1]}.\n{passage}\n{hosts[1][::-1]}", hosts[2]]
-    docs = docs_of(texts)
+    docs = docs_of(texts, repeats=["own"] * len(texts))
     got = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
+    assert all(r["repeats"] == "own" for r in got.values())
     n = len(odd_texts)
     middle = " ".join(passage.split()[14:56])
     assert middle in got[n]["text"] and middle not in got[n + 1]["text"]
