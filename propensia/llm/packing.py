@@ -67,12 +67,6 @@ class Encoder:
         return ids[np.arange(long.sum()) + np.repeat(first - (ends - long), long)], offsets
 
 
-@lru_cache(maxsize=1)
-def encoder_of(ranks: bytes) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return Encoder(ranks)
-
-
 def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
     """Powers of two that add up to ``n``, in falling order; ``longest`` is a power of two."""
     rest = n % longest
@@ -81,8 +75,8 @@ def piece_lengths(n: int, longest: int = LONGEST) -> list[int]:
 
 def _packed(ranks, longest: int, with_ids: bool):
     def run(batches):
-        encoder = encoder_of(ranks.value)
-        for batch in slices(batches, most_bytes=16 << 20):
+        encoder = Encoder(ranks.value)      # goes with the task, and what it remembers too
+        for batch in slices(batches, most_bytes=8 << 20):
             ids, offsets = encoder.encode(batch.column("text"))
             ids = np.insert(ids, offsets[1:], END_ID)
             offsets = offsets + np.arange(len(offsets))
