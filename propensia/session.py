@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,10 +137,13 @@ class Scratch:
     a recomputation.
     """
 
+    opened: ClassVar[list[Scratch]] = []        # of this process, and not cleared yet
+
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = run_folder(spark, job)
         self._count = 0
+        self.opened.append(self)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a table and return a read of it."""
@@ -147,3 +151,9 @@ class Scratch:
         path = f"{self.folder}/{self._count:04d}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove the tables of this run; nothing may read them any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.opened.remove(self)
