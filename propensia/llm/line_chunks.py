@@ -1,11 +1,15 @@
-"""Removal of passages that repeat across a corpus, by pairs of neighbouring lines.
+"""Removal of passages that repeat across a corpus, by content-defined chunks of lines.
 
 A text is cut into lines: at line ends, after sentence ends, and in long sentences before
 words that their content chooses.  The same passage therefore gets the same lines wherever
-it stands.  Every two neighbouring lines are counted over the whole corpus, so that
-no repeated passage of two or more whole lines is missed, however long it is.
-Of each pair that occurs more than once the first occurrence stays, and the others go if
-they are equal to it byte for byte and together form a passage of enough words.
+it stands.  A rolling hash runs over every two neighbouring lines, from the start of each
+text; of every two hashes in a row the smaller one starts a chunk.  Text put in before a
+passage can't shift its chunks, and any three whole lines hold one.
+
+Chunks are counted over the whole corpus.  Of a chunk that occurs more than once the first occurrence
+stays.  The others go if they are equal to it byte for byte, together with the line before and the line
+after where these are equal too.  Since no two lines in a row are without a chunk, this reaches
+the ends of a passage.
 """
 
 from __future__ import annotations
@@ -22,11 +26,11 @@ from propensia.llm.key_filter import KeyFilter, with_known_keys
 from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
-WORDS_A_LINE = 15       # of so many words in a row one starts a line, so any 50 shared words hold 20 in whole lines
+WORDS_A_LINE = 12       # of so many words in a row one starts a line, so any 50 shared words hold three whole lines
 LEAST_LINES = 2         # a removed passage has at least so many lines
 LEAST_WORDS = 20        # and at least so many words
 
-REPEATS = "_repeated_pairs_of_lines"    # a column beside those of the documents
+REPEATS = "_repeated_chunks_of_lines"    # a column beside those of the documents
 
 OTHER, SPACE, STOP, FULL_STOP, IDEOGRAPH = range(5)
 # Marks that end a sentence without white space after them.
@@ -51,8 +55,8 @@ class Lines:
     """The lines of some texts, as flat arrays with one value per line.
 
     ``row`` is the text, ``start`` and ``end`` are characters in it, ``bare`` is the end without
-    white space, ``words`` the number of words and ``pair`` a hash of the line and the next.
-    Line i of text r is at ``first[r] + i``.
+    white space, ``words`` the number of words, ``rolling`` a hash of the line and the next, and
+    ``chunk`` whether a chunk starts here.  Line i of text r is at ``first[r] + i``.
     """
 
     def __init__(self, texts: list[str]):
@@ -61,7 +65,7 @@ class Lines:
         offset = np.cumsum(length) - length
         if not len(points):
             self.row = self.start = self.end = self.bare = self.words = np.zeros(0, np.int64)
-            self.pair, self.first = np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+            self.rolling, self.chunk, self.first = np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(len(texts), np.int64)
             return
         kind = _kinds()[points]
         space = kind == SPACE
@@ -91,65 +95,90 @@ class Lines:
         turn = (np.arange(len(start)) - np.repeat(at, final - at + 1)).astype(np.uint64) * STEP
         terms = mix(whole + turn)
         value = np.add.reduceat(terms, at)
-        # White space that ends a pair depends on what follows it, so it doesn't count.
+        # White space that ends a chunk depends on what follows it, so it doesn't count.
         stripped = value - terms[final] + mix(own[final] + turn[final])
         self.row = row[at]
         self.start, self.end, self.bare = (x - offset[self.row] for x in (start[at], end[final], bare[final]))
         self.words = np.add.reduceat(bare > start, at, dtype=np.int64)
-        self.pair = mix(value * STEP + np.append(stripped[1:], np.uint64(0)))
+        self.rolling = mix(value * STEP + np.append(stripped[1:], np.uint64(0)))
+        self.chunk = _chunk_starts(self.rolling, self.row)
         self.first = np.searchsorted(self.row, np.arange(len(texts)))
 
 
+def _chunk_starts(rolling: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Where chunks start: at the smaller of every two rolling hashes in a row, and at the first and last of each text."""
+    hashed = np.append(row[1:] == row[:-1], False)      # the last line of a text has no next one
+    follows = np.append(hashed[1:], False)
+    starts = hashed & (np.append(True, ~hashed[:-1]) | ~follows)
+    both = (hashed & follows)[:-1]
+    left = rolling[:-1] <= rolling[1:]
+    starts[:-1] |= both & left
+    starts[1:] |= both & ~left
+    return starts
+
+
 def lines_of(text: str) -> list[str]:
     """Lines, sentences and parts of long ones, each with the white space that follows it; joined they are the text."""
     lines = Lines([text])
     return [text[start:end] for start, end in zip(lines.start, lines.end)]
 
 
-def _paired(batches):
+def _chunked(batches):
     for batch in slices(batches):
         lines = Lines([t or "" for t in batch.column("text").to_pylist()])
-        some = np.flatnonzero(lines.row[1:] == lines.row[:-1])
+        some = np.flatnonzero(lines.chunk)
         row = lines.row[some]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), pa.array(some - lines.first[row]), pa.array(lines.pair[some].view(np.int64))],
-            names=["doc_id", "line", "pair"])
+            [batch.column("doc_id").take(pa.array(row)), pa.array((some - lines.first[row]).astype(np.int32)),
+             pa.array(lines.rolling[some].view(np.int64))],
+            names=["doc_id", "line", "chunk"])
 
 
 def _cut_out(batches):
-    """Write out the text of each wanted pair where the document first holds it."""
+    """Write out each wanted chunk where the document first holds it, with the line before and the line after."""
     for part in slices(batches):
         texts = part.column("text").to_pylist()
         lines = Lines(texts)
         last = np.append(lines.first[1:], len(lines.row)) - 1
-        found, models = [[], [], []], []
+        found, models = [[], [], [], [], []], []
         for doc_id, text, first, end, wanted in zip(part.column("doc_id").to_pylist(), texts, lines.first, last,
                                                     part.column("wanted").to_pylist()):
-            pairs = lines.pair[first:end].view(np.int64)
-            order = np.argsort(pairs, kind="stable")
-            places = order[np.searchsorted(pairs, wanted, sorter=order)]
-            for out, values in zip(found, (wanted, [doc_id] * len(wanted), places.tolist())):
+            chunks = first + np.flatnonzero(lines.chunk[first:end])
+            hashes = lines.rolling[chunks].view(np.int64)
+            order = np.argsort(hashes, kind="stable")
+            at = chunks[order[np.searchsorted(hashes, wanted, sorter=order)]]
+            opening = lines.start[np.maximum(at - 1, first)]
+            columns = (wanted, [doc_id] * len(wanted), (at - first).tolist(), (lines.start[at] - opening).tolist(),
+                       (lines.bare[at + 1] - lines.start[at]).tolist())
+            for out, values in zip(found, columns):
                 out += values
-            models += [text[a:b] for a, b in zip(lines.start[first + places], lines.bare[first + places + 1])]
-        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in found), pa.array(models, pa.string())],
-                                         names=["pair", "first_doc", "first_line", "model"])
+            models += [text[a:b] for a, b in zip(opening, lines.bare[np.minimum(at + 2, end)])]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))), pa.array(models, pa.string())],
+            names=["chunk", "first_doc", "first_line", "lead", "size", "model"])
 
 
 def without_passages(texts: list[str], repeats: list[list[tuple]], least_lines: int,
                      least_words: int) -> list[tuple[str, int, int]]:
     """Each text without its repeated passages, their number and their characters.
 
-    ``repeats`` holds for each text the first line of each candidate pair and the text of
-    the pair's first occurrence.  Touching and overlapping pairs make one passage.
+    ``repeats`` holds for each text the first line of each candidate chunk, and of the chunk's first
+    occurrence the characters of the line before it, its own, and the text of both and the line after.
+    Touching and overlapping chunks make one passage.
     """
     lines = Lines(texts)
-    gone = np.zeros(len(lines.row) + 1, bool)
-    for text, first, own in zip(texts, lines.first, repeats):
-        for line, model in own:
+    gone = np.zeros(len(lines.row), bool)
+    for text, first, end, own in zip(texts, lines.first, np.append(lines.first[1:], len(gone)), repeats):
+        for line, lead, size, model in own:
             k = first + line
-            if text[lines.start[k]:lines.bare[k + 1]] == model:
-                gone[k:k + 2] = True
-    gone = gone[:-1]
+            start, stop = lines.start[k], lines.bare[k + 1]
+            if text[start:stop] != model[lead:lead + size]:
+                continue
+            gone[k:k + 2] = True
+            if line and lead and text[lines.start[k - 1]:start] == model[:lead]:
+                gone[k - 1] = True
+            if k + 2 < end and len(model) > lead + size and text[stop:lines.bare[k + 2]] == model[lead + size:]:
+                gone[k + 2] = True
     joined = np.append(False, gone[:-1] & (lines.row[1:] == lines.row[:-1])) if len(gone) else gone
     starts = np.flatnonzero(gone & ~joined)
     ends = np.flatnonzero(gone & ~np.append(joined[1:] & gone[1:], False))
@@ -173,7 +202,7 @@ def _cleaned(least_lines: int, least_words: int):
             some = np.flatnonzero(changed)
             own = repeats.take(pa.array(some))
             fields = own.flatten()
-            candidates = list(zip(*(fields.field(c).to_pylist() for c in ("line", "model"))))
+            candidates = list(zip(*(fields.field(c).to_pylist() for c in ("line", "lead", "size", "model"))))
             ends = np.cumsum(own.value_lengths().to_numpy())
             texts, passages, removed = [], np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             found = without_passages(batch.column("text").take(pa.array(some)).to_pylist(),
@@ -199,14 +228,16 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     scratch = Scratch(docs.sparkSession, "line-chunks")
     docs = docs.drop("removed_passages", "removed_chars")
     texts = docs.select("doc_id", "text")
-    pairs = scratch.keep(texts.mapInArrow(_paired, "doc_id long, line long, pair long"))
-    repeated = pairs.groupBy("pair").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("pair").alias("wanted"))
-    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(_cut_out, "pair long, first_doc long, first_line long, model string"))
-    # A single join, so that Spark can split the rows of a very common pair.  A pair that shares a line with its first occurrence is no repeat.
-    # Most pairs occur once; those are left out before the join.
-    again = with_known_keys(pairs, "pair", KeyFilter(models, "pair")).join(models, "pair").where("doc_id <> first_doc or line > first_line + 1")
-    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "model")).alias(REPEATS))
+    chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, line int, chunk long"))
+    repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted"))
+    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(
+        _cut_out, "chunk long, first_doc long, first_line int, lead int, size int, model string"))
+    # A single join, so that Spark can split the rows of a very common chunk.  A chunk that shares a line with its first occurrence is no repeat.
+    # Most chunks occur once; those are left out before the join.
+    again = (with_known_keys(chunks, "chunk", KeyFilter(models, "chunk")).join(models, "chunk")
+             .where("doc_id <> first_doc or line > first_line + 1"))
+    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "lead", "size", "model")).alias(REPEATS))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest),

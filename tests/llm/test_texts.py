@@ -71,6 +71,33 @@ def test_exact_copies_go_whole_wherever_they_stand(docs_of):
         assert [got[i] for i in range(len(texts))] == ["" if i % 3 == 2 else t for i, t in enumerate(texts)]
 
 
+def test_repeated_passages_against_brute_force(docs_of):
+    # Texts are runs of lines from a made-up book, so each line stands in a text at most once.
+    rng = random.Random(11)
+    book = [prose(2000 + i, 7) + " " for i in range(200)]
+    runs = []
+    for _ in range(120):
+        starts = rng.sample(range(0, 200, 10), 3)
+        runs.append([i for s in starts for i in range(s + rng.randrange(4), s + 4 + rng.randrange(7))])
+    texts = ["".join(book[i] for i in run) for run in runs]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs_of(texts)).collect()}
+    seen = set()
+    for d, run in enumerate(runs):
+        gone = {i for i in run if book[i].strip() not in got[d]}
+        assert got[d].split() == [w for i in run if i not in gone for w in book[i].split()]
+        # Only lines that repeat with a neighbour go.
+        again = [p for p in zip(run, run[1:]) if p in seen]
+        assert gone <= {i for p in again for i in p}
+        # Of five or more lines that one earlier text holds in a row, at most the outer ones stay.
+        for other in runs[:d]:
+            both = set(zip(other, other[1:]))
+            common = [p in both for p in zip(run, run[1:])]
+            for k in range(len(common) - 3):
+                if all(common[k:k + 4]):
+                    assert set(run[k + 1:k + 4]) <= gone
+        seen |= set(zip(run, run[1:]))
+
+
 def test_languages_by_held_out_texts(docs_of, odd_texts):
     kinds = {"xa": ["ta", "ri", "mo", "ke"], "xb": ["schu", "bert", "gno", "wulf"]}
     texts = [prose(i, 40, kinds["xa" if i % 2 else "xb"]) for i in range(200)] + odd_texts
