@@ -230,8 +230,10 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     texts = docs.select("doc_id", "text")
     chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, line int, chunk long"))
     repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    wanted = repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted"))
-    models = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(
+    wanted = scratch.keep(repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted")))
+    # Few documents hold a first occurrence, so the texts of the others aren't shuffled.
+    holders = with_known_keys(texts, "doc_id", KeyFilter(wanted, "doc_id"))
+    models = scratch.keep(holders.join(wanted, "doc_id").mapInArrow(
         _cut_out, "chunk long, first_doc long, first_line int, lead int, size int, model string"))
     # A single join, so that Spark can split the rows of a very common chunk.  A chunk that shares a line with its first occurrence is no repeat.
     # Most chunks occur once; those are left out before the join.
