@@ -123,6 +123,11 @@ def lines_of(text: str) -> list[str]:
     return [text[start:end] for start, end in zip(lines.start, lines.end)]
 
 
+def _neighbours(chunk: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Whether chunks start at the line before and at the line after."""
+    return [pa.array(np.append(False, chunk[:-1])[at]), pa.array(np.append(chunk[1:], False)[at])]
+
+
 def _chunked(batches):
     for batch in slices(batches):
         lines = Lines([t or "" for t in batch.column("text").to_pylist()])
@@ -130,8 +135,8 @@ def _chunked(batches):
         row = lines.row[some]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(row)), pa.array((some - lines.first[row]).astype(np.int32)),
-             pa.array(lines.rolling[some].view(np.int64))],
-            names=["doc_id", "line", "chunk"])
+             pa.array(lines.rolling[some].view(np.int64)), *_neighbours(lines.chunk, some)],
+            names=["doc_id", "line", "chunk", "before", "after"])
 
 
 def _cut_out(batches):
@@ -140,13 +145,14 @@ def _cut_out(batches):
         texts = part.column("text").to_pylist()
         lines = Lines(texts)
         last = np.append(lines.first[1:], len(lines.row)) - 1
-        found, models = [[], [], [], [], []], []
+        found, models, places = [[], [], [], [], []], [], [np.zeros(0, np.int64)]
         for doc_id, text, first, end, wanted in zip(part.column("doc_id").to_pylist(), texts, lines.first, last,
                                                     part.column("wanted").to_pylist()):
             chunks = first + np.flatnonzero(lines.chunk[first:end])
             hashes = lines.rolling[chunks].view(np.int64)
             order = np.argsort(hashes, kind="stable")
             at = chunks[order[np.searchsorted(hashes, wanted, sorter=order)]]
+            places.append(at)
             opening = lines.start[np.maximum(at - 1, first)]
             columns = (wanted, [doc_id] * len(wanted), (at - first).tolist(), (lines.start[at] - opening).tolist(),
                        (lines.bare[at + 1] - lines.start[at]).tolist())
@@ -154,8 +160,9 @@ def _cut_out(batches):
                 out += values
             models += [text[a:b] for a, b in zip(opening, lines.bare[np.minimum(at + 2, end)])]
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))), pa.array(models, pa.string())],
-            names=["chunk", "first_doc", "first_line", "lead", "size", "model"])
+            [*(pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))),
+             *_neighbours(lines.chunk, np.concatenate(places)), pa.array(models, pa.string())],
+            names=["chunk", "first_doc", "first_line", "lead", "size", "first_before", "first_after", "model"])
 
 
 def without_passages(texts: list[str], repeats: list[list[tuple]], least_lines: int,
@@ -228,17 +235,22 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     scratch = Scratch(docs.sparkSession, "line-chunks")
     docs = docs.drop("removed_passages", "removed_chars")
     texts = docs.select("doc_id", "text")
-    chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, line int, chunk long"))
+    chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, line int, chunk long, before boolean, after boolean"))
     repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
     wanted = scratch.keep(repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted")))
     # Few documents hold a first occurrence, so the texts of the others aren't shuffled.
     holders = with_known_keys(texts, "doc_id", KeyFilter(wanted, "doc_id"))
     models = scratch.keep(holders.join(wanted, "doc_id").mapInArrow(
-        _cut_out, "chunk long, first_doc long, first_line int, lead int, size int, model string"))
+        _cut_out, "chunk long, first_doc long, first_line int, lead int, size int, first_before boolean, first_after boolean, model string"))
     # A single join, so that Spark can split the rows of a very common chunk.  A chunk that shares a line with its first occurrence is no repeat.
     # Most chunks occur once; those are left out before the join.
     again = (with_known_keys(chunks, "chunk", KeyFilter(models, "chunk")).join(models, "chunk")
              .where("doc_id <> first_doc or line > first_line + 1"))
+    # Where both texts start a chunk at the next line too, that chunk covers the line if it is equal, so its text needn't be sent twice.
+    again = again.selectExpr(
+        "doc_id", "line", "if(before and first_before, 0, lead) as lead", "size",
+        """substring(model, if(before and first_before, lead, 0) + 1,
+                     if(before and first_before, 0, lead) + size + if(after and first_after, 0, length(model))) as model""")
     repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "lead", "size", "model")).alias(REPEATS))
     rest = [f for f in docs.schema.fields if f.name != "text"]
     joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
