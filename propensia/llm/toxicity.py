@@ -80,7 +80,8 @@ def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Tox
     """Fit vectors and softmax by Adam on three quarters of the texts, and the scale of scores on the rest.
 
     At first every window has its text's label.  Later only the worst window of a
-    toxic text counts as toxic, and its other windows don't count.
+    toxic text counts as toxic, and its other windows don't count.  Without labels
+    of both classes every text gets the same score: 1/3 without any label.
     """
     rng = np.random.default_rng(seed)
     toxic = np.asarray(toxic, float)
@@ -88,7 +89,7 @@ def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Tox
     words = folded_words(texts.filter(pa.array(~held)))
     label = toxic[~held]
     if not len(words.codes) or len(np.unique(label)) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), (0.0, float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))))
+        return ToxicityModel(np.zeros(BUCKETS), (0.0, float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2)))))
     bucket, word = word_grams(words.vocabulary)
     window, text = _windows(words)
     size, windows = len(words.vocabulary), len(text)

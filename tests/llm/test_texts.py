@@ -148,6 +148,12 @@ def test_toxicity_of_unseen_spellings():
     assert (score[:50] < 0.5).mean() > 0.9 and (score[50:100] >= 0.5).mean() > 0.9 and (score[100:] < 0.5).all()
 
 
+def test_without_labels_no_text_is_toxic():
+    texts = pa.array([prose(1, 30), "", None])
+    assert np.allclose(fit_toxicity_model(pa.array([], pa.string()), np.array([])).score(texts), 1 / 3)
+    assert (fit_toxicity_model(texts, np.zeros(3)).score(texts) < 0.5).all()
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "no scheme", "HTTPS://A.Example.COM/en/x?q=1#f", "http://www.example.com/en/", "http://x.net/es/1", "http://bad.org/1",
             "http://bad.org?x", "http://good.org/a#b", "http://other.org"]
