@@ -248,3 +248,28 @@ modification, are permitted provided that the following conditions are met:
     assert [x[0] for x in sentence_ids(apache)] == ["apache-header", "apache-comply", "apache-copy", "apache-as-is", "apache-see"]
     assert found("This project is licensed under the MIT License") == ["MIT"]
     assert found("SPDX-License-Identifier: MIT\nimport os") == ["MIT"]
+
+
+def test_standard_notices_of_further_licences():
+    free = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of {}"
+    later = " as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    hope = "\n\nThis {} is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY."
+    notices = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "LGPL-2.1-or-later": free.format("library", "the GNU Lesser General Public\nLicense") + later.format("2.1") + hope.format("library"),
+        "AGPL-3-or-later": free.format("program", "the GNU Affero General Public License") + later.format("3") + hope.format("program"),
+        "GPL-2-only": free.format("program", "the GNU General Public License version 2 as\npublished by the Free Software Foundation."),
+        "GPL-2-or-later": "GNU Zwonk is free software; you can redistribute it and/or modify it\nunder the terms of the GNU General Public License" + later.format("2"),
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "0BSD": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish or sell this software.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this work.",
+        "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Zlib": "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable.",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    }
+    names = {"Released under GPLv3.": "GPL-3", "Licensed under the GNU GPL v2 or later": "GPL-2", "Licensed under the GNU General Public License.": "GPL",
+             "This software is licensed under the LGPL-2.1": "LGPL-2.1", "Available under CC0 1.0 Universal": "CC0-1.0", "Licensed under Apache 2.0": "Apache-2.0"}
+    for text, licence in [*((t, x) for x, t in notices.items()), *names.items()]:
+        assert licences_of(sentence_ids(text)) == licences_of(sentence_ids("// " + text.replace("\n", "\n// "))) == [licence], text
+    assert licences_of(sentence_ids("Under the GPL debate he was free to go. The public domain is large.")) == []
