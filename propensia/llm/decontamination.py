@@ -49,7 +49,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
     A window is ``size`` consecutive words of an item, or the whole of a
     shorter item.  ``n_hit`` counts the document's words inside any occurrence
     of a window, ``items`` holds the ids of the items with one.  Null and empty
-    texts have no words and hit nothing, on either side; items without an id
+    texts have no words and hit nothing, on either side, nor does anything with an empty benchmark; items without an id
     count as hits but can't be listed.  doc_id must be unique; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
@@ -58,11 +58,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
 
     # The rarest word of each window, over all documents.
     vocabulary = scratch.keep(windows.select(F.explode("window").alias("word")).distinct())
-    counted = (tokens.select(F.explode("w").alias("word")).join(_small(vocabulary), "word")
-               .groupBy("word").agg(F.count("*").alias("n")))
+    counted = scratch.keep(tokens.select(F.explode("w").alias("word")).join(_small(vocabulary), "word")
+                           .groupBy("word").agg(F.count("*").alias("n")))
     placed = windows.select("window_id", F.size("window").alias("length"), F.posexplode("window").alias("at", "word"))
     prefix = scratch.keep(
-        placed.join(counted, "word")    # a window with a word that no document holds can't occur
+        placed.join(_small(counted), "word")    # a window with a word that no document holds can't occur
         .groupBy("window_id", "length").agg(F.min(F.struct("n", "word", "at")).alias("p"), F.count("*").alias("known"))
         .where("known = length").select("window_id", "length", F.col("p.word").alias("word"), F.col("p.at").alias("at")))
 
