@@ -24,10 +24,11 @@ from propensia.operators.cohorts import MATCH_FEATURES, MODEL_FEATURES, attach_p
 from propensia.operators.snapshots import TradeLog
 from propensia.plans.common import SCORE_CUTOFF, TRAIN_CUTOFF
 from propensia.session import inputs_state, job_folder, path_exists, write_text
-from propensia.sources.extracts import check_unique_key, read_extract, write_csv
+from propensia.sources.extracts import check_unique_key, read_extract, table_path, write_csv
 from propensia.sources.tables import folder_key
 
 FORMAT_VERSION = "1"
+INPUTS = ("cust_profile", "recent_dates", "wm_txn", "target_cust")
 
 
 def _stage(spark: SparkSession, path: str, build) -> DataFrame:
@@ -47,7 +48,7 @@ def run_propensity_job(spark: SparkSession, input_dir: str, output_dir: str,
     inputs and each set of parameters, so only a run of the same job is resumed.
     """
     output_dir = "/".join([output_dir, folder_key(
-        input_dir, inputs_state(spark, input_dir), fmt,
+        input_dir, inputs_state(spark, *(table_path(input_dir, name, fmt) for name in INPUTS)), fmt,
         str((train_cutoff, score_cutoff, threshold, params)))])
     profile = read_extract(spark, input_dir, "cust_profile", fmt)
     recent = read_extract(spark, input_dir, "recent_dates", fmt)

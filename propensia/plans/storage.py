@@ -17,11 +17,11 @@ from propensia.operators.snapshots import snapshot_features
 from propensia.plans.common import MONTHLY_CUTOFFS, TRAIN_CUTOFF, label_until, wm_log
 from propensia.plans.trades import SNAPSHOT_COLUMNS
 from propensia.session import (Scratch, inputs_state, job_folder, storage_root, write_text)
-from propensia.sources.extracts import DAY_COLUMNS, SCHEMAS, read_extract
+from propensia.sources.extracts import DAY_COLUMNS, SCHEMAS, read_extract, table_path
 from propensia.sources.tables import (VersionedTable, as_json_row, committed_parts, folder_key,
                                       move_into_place)
 
-FORMAT_VERSION = "1"
+FORMAT_VERSION = "2"
 INGEST_TABLES = ["cust_profile", "recent_dates", "wm_txn", "cc_apply", "fx_txn", "ln_apply",
                  "web_visits", "target_cust"]
 
@@ -50,13 +50,12 @@ def ingest(spark: SparkSession, base_dir: str, out_dir: str, fmt: str = "parquet
     counts = []
     for name in INGEST_TABLES:
         raw = read_extract(spark, base_dir, name, fmt)
-        tagged = raw.withColumn("_reason", rejection_reason(name)).persist()
+        tagged = raw.withColumn("_reason", rejection_reason(name))      # scanned twice: cheaper than keeping it
         tagged.where(F.col("_reason").isNull()).drop("_reason") \
             .write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
         (tagged.where(F.col("_reason").isNotNull())
          .select(F.col("_reason").alias("reason"), as_json_row(raw).alias("row"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/table_name={name}"))
-        tagged.unpersist()
         counts.append(spark.read.schema(SCHEMAS[name]).parquet(f"{out_dir}/clean/{name}")
                       .select(F.lit(name).alias("table_name"), F.lit(1).alias("a"),
                               F.lit(0).alias("q")))
@@ -115,19 +114,19 @@ def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def refresh_recent_dates(spark: SparkSession, base_dir: str, table_dir: str,
                          as_of: int = TRAIN_CUTOFF) -> DataFrame:
-    """Upsert the stored last-activity table from the logs as of a day; idempotent.
+    """Upsert the stored last-activity table from the extract and the logs as of a day; idempotent.
 
-    The stored table starts as the extract.  Only changed or new keys are
-    written back, as an upsert by key.
+    The stored table starts as the extract.  Later runs merge the extract again, so
+    customers and days that it has gained since are taken over.  Only changed or new
+    keys are written back, as an upsert by key.
     """
     storage_root(spark)
     table = VersionedTable(spark, table_dir)
+    extract = read_extract(spark, base_dir, "recent_dates").select(*RECENT_COLUMNS)
     if not table.exists():
-        table.commit(read_extract(spark, base_dir, "recent_dates").select(*RECENT_COLUMNS))
+        table.commit(extract)
     stored = table.read()
-    logs = latest_days(spark, base_dir, as_of).groupBy("cust_no").agg(
-        *[F.max(c).alias(c) for c in RECENT_COLUMNS[1:]])
-    merged = merge_latest(stored, logs)
+    merged = merge_latest(stored, latest_days(spark, base_dir, as_of).unionByName(extract))
     changed = Scratch(spark, "refresh").keep(merged.subtract(stored))    # compares nulls as values
     if not changed.isEmpty():
         table.merge(changed, ["cust_no"])
@@ -180,5 +179,5 @@ def backfill_snapshots(spark: SparkSession, base_dir: str, out_dir: str,
 def snapshot_backfill_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five-cutoff snapshot table, backfilled into storage with restart safety."""
     out_dir = job_folder(spark, "snapshot_backfill", folder_key(
-        base_dir, FORMAT_VERSION, inputs_state(spark, base_dir)))
+        base_dir, FORMAT_VERSION, inputs_state(spark, table_path(base_dir, "wm_txn"))))
     return backfill_snapshots(spark, base_dir, out_dir)

@@ -118,15 +118,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p))
 
 
-def inputs_state(spark: SparkSession, path: str) -> str:
-    """Names, sizes and times of all files under a folder, hashed; it changes when any input does."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def inputs_state(spark: SparkSession, *paths: str) -> str:
+    """Names, sizes and times of the given files and of all files under the given folders, hashed.
+
+    Name only the tables that a job reads, so that other tables don't make it start anew.
+    """
     found = []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 

@@ -3,8 +3,9 @@
 A keyed table is kept as numbered Parquet versions under one folder plus a
 small pointer file naming the current version.  A writer produces a
 complete new version, then replaces the pointer; readers only follow the
-pointer, so they never see a half-written table.  A version may carry a tag
-(such as a stream batch id) so a replayed write is recognised and skipped.
+pointer, so they never see a half-written table.  A version may carry a tag, a
+number that rises from write to write (such as a stream's batch id), so a replayed
+write is recognised and skipped, however old it is.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.session import list_names, path_exists, read_text, write_text
+from propensia.session import list_names, read_text, write_text
 
 POINTER = "_current.json"
 
@@ -41,9 +42,10 @@ class VersionedTable:
         p = self._pointer()
         return p["version"] if p else -1
 
-    def tags(self) -> list:
+    def applied(self, tag: int) -> bool:
+        """Whether the write with this tag, or a later one, is in the table."""
         p = self._pointer()
-        return p.get("tags", []) if p else []
+        return p is not None and tag <= p["tag"]
 
     def read(self) -> DataFrame:
         p = self._pointer()
@@ -51,23 +53,23 @@ class VersionedTable:
             raise FileNotFoundError(self.path)
         return self.spark.read.parquet(f"{self.path}/v{p['version']:06d}")
 
-    def commit(self, df: DataFrame, tag=None) -> int:
+    def commit(self, df: DataFrame, tag: int | None = None) -> int:
         """Write ``df`` as the next version and point readers at it."""
-        p = self._pointer() or {"version": -1, "tags": []}
+        p = self._pointer() or {"version": -1, "tag": -1}
         v = p["version"] + 1
         df.write.mode("overwrite").parquet(f"{self.path}/v{v:06d}")
-        tags = (p.get("tags", []) + ([tag] if tag is not None else []))[-1000:]
-        write_text(self.spark, f"{self.path}/{POINTER}", json.dumps({"version": v, "tags": tags}))
+        write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(
+            {"version": v, "tag": p["tag"] if tag is None else tag}))
         return v
 
-    def merge(self, changes: DataFrame, key: list[str], tag=None) -> int:
+    def merge(self, changes: DataFrame, key: list[str], tag: int | None = None) -> int:
         """Upsert by key: changed rows replace stored ones, new keys are added.
 
         Keys compare null-safely, so a null key value is a key like any other.
 
         A tag already committed is skipped, so replaying a batch is harmless.
         """
-        if tag is not None and tag in self.tags():
+        if tag is not None and self.applied(tag):
             return self.version()
         if not self.exists():
             return self.commit(changes, tag)
@@ -97,7 +99,3 @@ def move_into_place(spark: SparkSession, src: str, dst: str) -> None:
 
 def as_json_row(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensia.operators.snapshots import TradeLog, finish_features, window_aggregates
-from propensia.plans.storage import RECENT_COLUMNS, rejection_reason
+from propensia.plans.storage import RECENT_COLUMNS
 from propensia.session import storage_root
 from propensia.sources.extracts import SCHEMAS
 from propensia.sources.tables import VersionedTable
 
 
-def log_stream(spark: SparkSession, source: str, name: str, files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 1000      # each batch rewrites the stored table, so few large batches are best
+
+
+def log_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A file stream of extract ``name``.
 
     ``source`` is a folder, optionally followed by ``::`` and a file-name
@@ -31,7 +34,7 @@ def log_stream(spark: SparkSession, source: str, name: str, files_per_batch: int
     New files arriving in the folder are picked up as later micro-batches.
     """
     folder, _, pattern = source.partition("::")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -136,7 +139,7 @@ def stream_daily_counts(spark: SparkSession, source: str, out_dir: str) -> DataF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        if batch_id not in daily.tags():
+        if not daily.applied(batch_id):
             detail.merge(batch, grain, tag=batch_id)
             touched = batch.select(*day_key).distinct()
             stored = detail.read()
@@ -179,7 +182,7 @@ def stream_recent_dates(spark: SparkSession, start: DataFrame, sources: dict[str
         table.commit(start.select(*RECENT_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.tags():
+        if table.applied(batch_id):
             return
         stored = table.read()
         touched = stored.join(batch.select("cust_no"), "cust_no", "left_semi")

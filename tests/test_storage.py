@@ -4,6 +4,7 @@ import os
 
 from oracle import assert_same
 from propensia.plans import storage, trades
+from propensia.sources.extracts import SCHEMAS
 from propensia.sources.tables import VersionedTable
 
 
@@ -53,3 +54,26 @@ def test_later_refresh_adds_days_and_repeats_change_nothing(spark, data_dir, tmp
     version = VersionedTable(spark, path).version()
     storage.refresh_recent_dates(spark, data_dir, path, as_of=9537)
     assert VersionedTable(spark, path).version() == version
+
+
+def test_refresh_takes_over_a_changed_extract(spark, tmp_path):
+    base, path = str(tmp_path / "extracts"), str(tmp_path / "recent")
+
+    def extract(name, rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+
+    for name in storage.LOG_TABLES.values():
+        extract(name, [])
+    extract("recent_dates", [("a", 9400, None, 0, None)])
+    storage.refresh_recent_dates(spark, base, path)
+    extract("recent_dates", [("a", 9300, 9410, 0, None), ("b", None, None, None, -1)])
+    got = storage.refresh_recent_dates(spark, base, path)
+    assert sorted(map(tuple, got.collect())) == [("a", 9400, 9410, 0, None), ("b", None, None, None, -1)]
+
+
+def test_an_old_write_is_recognised_after_many_others(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    for tag in (0, 1, 5000):
+        t.merge(spark.createDataFrame([(1, tag)], "k int, v int"), ["k"], tag=tag)
+    t.merge(spark.createDataFrame([(1, -1)], "k int, v int"), ["k"], tag=1)
+    assert [tuple(r) for r in t.read().collect()] == [(1, 5000)]

@@ -1,10 +1,14 @@
 """Streaming jobs over several micro-batches equal the batch results, across a restart."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import rows_of
 from propensia.operators.snapshots import TradeLog, snapshot_features
 from propensia.sources.extracts import SCHEMAS
+from propensia.plans import streams
 from propensia.streaming import jobs as J
 
 BATCHES = [
@@ -17,6 +21,11 @@ BATCHES = [
 EXTRA = [("a", 9566, 2, 1, 4.0), ("e", 9479, 1, 1, 1.0)]
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(J, "FILES_PER_BATCH", 1)
+
+
 def _write(spark, folder, i, rows):
     spark.createDataFrame(rows, SCHEMAS["wm_txn"]).coalesce(1).write.mode("overwrite") \
         .parquet(f"{folder}/part{i}")
@@ -75,3 +84,26 @@ def test_forward_label_stream(spark, tmp_path):
     got = {r[0]: (r[1], r[2]) for r in
            J.stream_forward_labels(spark, src + "/part*", str(tmp_path / "out"), 9537).collect()}
     assert got == {"a": (1, 9560), "b": (1, 9540), "c": (1, 9545), "d": (0, None)}
+
+
+def test_named_stream_goes_on_when_a_file_is_added(spark, tmp_path):
+    base = tmp_path / "extracts"
+
+    def add(rows):
+        spark.createDataFrame(rows, SCHEMAS["wm_txn"]).coalesce(1).write.mode("append").parquet(str(base / "wm_txn.parquet"))
+
+    def run():
+        return {r[0]: (r[1], r[2]) for r in streams.streaming_forward_labels(spark, str(base)).collect()}
+
+    def batches():
+        commits = Path(streams._folder(spark, "forward_labels", str(base))) / "checkpoint/commits"
+        return sorted(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+
+    for rows in BATCHES:
+        add(rows)
+    assert run() == {"a": (1, 9560), "b": (1, 9540), "c": (1, 9545), "d": (0, None)}
+    first = batches()
+    (base / "unrelated.txt").write_text("made up for the test")
+    add([("d", 9539, 1, 1, 1.0)])
+    assert run() == {"a": (1, 9560), "b": (1, 9540), "c": (1, 9545), "d": (1, 9539)}
+    assert batches() == [*first, first[-1] + 1]
