@@ -2,7 +2,7 @@
 
 A word is the average of the vectors of itself and its character n-grams, so a misspelling
 or an inflection that no labelled text holds still lies near the word it comes
-from.  A short window of words is the average of its words and goes through a linear
+from.  Every two neighbouring words are averaged and go through a linear
 softmax; vectors and softmax are fitted together.  A text is as toxic as its
 worst window, which keeps one insult visible in a long text.
 """
@@ -20,9 +20,8 @@ from propensia.llm.words import Words, folded_words, gram_keys, letters, mix, sl
 ORDERS = (3, 4, 5)
 BUCKETS = 1 << 19
 DIMENSIONS = 4
-WINDOW = 2                  # words
 SAMPLE_OF_CLASS = 1500      # labelled texts of each class that the model is fitted on, at most
-LEAST_SHARE = 0.0075        # an n-gram in fewer of the sampled texts says nothing about others
+LEAST_TEXTS = 3             # an n-gram in fewer of the sampled texts says nothing about others
 STEPS = 40
 RATE = 0.3
 
@@ -42,11 +41,12 @@ def word_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys).astype(np.int64), np.concatenate([np.tile(word[places], len(ORDERS)), np.arange(size)])
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The window of each word, and the text of each window."""
-    turn = np.arange(len(words.codes)) - np.repeat(words.offsets[:-1], words.counts)
-    new = turn % WINDOW == 0
-    return np.cumsum(new) - 1, words.rows[new]
+def _neighbours(words: Words) -> np.ndarray:
+    """The other word of the window that starts at each word: the next one, or the one before at a text's end."""
+    other = np.arange(1, len(words.codes) + 1)
+    last = words.offsets[1:][words.counts > 0] - 1
+    other[last] = np.maximum(last - 1, words.offsets[:-1][words.counts > 0])
+    return other
 
 
 def _mean(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
@@ -67,8 +67,8 @@ class ToxicityModel:
         if len(words.codes):
             bucket, word = word_grams(words.vocabulary)
             by_word = _mean(self.weight[bucket][:, None], word, len(words.vocabulary))[:, 0]
-            window, text = _windows(words)
-            np.maximum.at(out, text, _mean(by_word[words.codes][:, None], window, len(text))[:, 0])
+            value = by_word[words.codes]
+            np.maximum.at(out, words.rows, (value + value[_neighbours(words)]) / 2)
         return np.where(np.isfinite(out), out, 0.0)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -91,12 +91,12 @@ def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Tox
     if not len(words.codes) or len(np.unique(label)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), (0.0, float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2)))))
     bucket, word = word_grams(words.vocabulary)
-    window, text = _windows(words)
+    other, text = _neighbours(words), words.rows
     size, windows = len(words.vocabulary), len(text)
     pairs = np.unique(words.rows * np.int64(size) + words.codes)
     texts_of = np.bincount(bucket, weights=np.bincount(pairs % size, minlength=size)[word], minlength=BUCKETS)
-    known = texts_of >= max(3, LEAST_SHARE * len(label))
-    grams_of, words_of = np.maximum(np.bincount(word, minlength=size), 1), np.bincount(window)
+    known = texts_of >= LEAST_TEXTS
+    grams_of = np.maximum(np.bincount(word, minlength=size), 1)
     target = label[text]
     bucket, word = bucket[known[bucket]], word[known[bucket]]
     vectors = (rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * known[:, None]).astype(np.float32)
@@ -105,7 +105,8 @@ def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Tox
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (vectors, softmax, bias)]
     for step in range(1, STEPS + 1):
         by_word = np.stack([np.bincount(word, weights=v[bucket], minlength=size) for v in vectors.T], axis=1) / grams_of[:, None]
-        bags = _mean(by_word[words.codes], window, windows)
+        bags = by_word[words.codes]
+        bags = (bags + bags[other]) / 2
         value = (bags @ softmax + bias) @ [-1, 1]
         p = 1 / (1 + np.exp(-np.clip(value, -30, 30)))
         weight = np.ones(windows)
@@ -116,8 +117,9 @@ def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Tox
         weight = np.where(target == 1, weight / max(weight[target == 1].sum(), 1), weight / max(weight[target == 0].sum(), 1))
         error = weight * (p - target)
         both = np.stack([-error, error], axis=1)
-        back = (both @ softmax.T / words_of[:, None])[window]
-        to_word = np.stack([np.bincount(words.codes, weights=b, minlength=size) for b in back.T], axis=1) / grams_of[:, None]
+        back = both @ softmax.T / 2
+        to_word = np.stack([np.bincount(words.codes, weights=b, minlength=size) + np.bincount(words.codes[other], weights=b, minlength=size)
+                            for b in back.T], axis=1) / grams_of[:, None]
         to_gram = np.stack([np.bincount(bucket, weights=b, minlength=BUCKETS) for b in to_word[word].T], axis=1)
         for x, slope, (first, second) in zip((vectors, softmax, bias), (to_gram, bags.T @ both, both.sum(axis=0)), moments):
             first += 0.1 * (slope - first)
@@ -153,7 +155,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, of_class: int = SAMPLE_O
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per document: ``doc_id, score`` from the text alone; null and empty texts are scored like harmless ones."""
+    """One row per document: ``doc_id, score`` from the text alone; null and empty texts are scored like harmless ones, and an empty table gives an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)    # one number per bucket
 
     def run(batches):

@@ -148,6 +148,24 @@ def test_toxicity_of_unseen_spellings():
     assert (score[:50] < 0.5).mean() > 0.9 and (score[50:100] >= 0.5).mean() > 0.9 and (score[100:] < 0.5).all()
 
 
+def test_rare_insults_and_pairs_of_words_are_learnt():
+    # Insults and texts are made up for the test; each insult stands in 6 of 600 texts, at even and odd places.
+    rng = random.Random(9)
+    insults = [f"{a}{b}" for a in ("zwo", "grub", "fnix", "quay", "hux") for b in ("nkel", "fex", "bzz", "wyrf")]
+    texts, toxic = [], []
+    for i in range(600):
+        words = prose(i, 60).split()
+        if i % 5 == 0:
+            words.insert(rng.randrange(61), insults[i // 5 % 20])
+        texts.append(" ".join(words))
+        toxic.append(i % 5 == 0)
+    model = fit_toxicity_model(pa.array(texts), np.array(toxic))
+    clean = [prose(1000 + i, 60) for i in range(100)]
+    shifts = [" ".join(["lu"] * (i % 2) + [c, insults[i % 20], "ta"]) for i, c in enumerate(clean)]
+    score = model.score(pa.array(clean + shifts))
+    assert (score[:100] < 0.5).mean() > 0.9 and (score[100:] >= 0.5).mean() > 0.9
+
+
 def test_without_labels_no_text_is_toxic():
     texts = pa.array([prose(1, 30), "", None])
     assert np.allclose(fit_toxicity_model(pa.array([], pa.string()), np.array([])).score(texts), 1 / 3)
