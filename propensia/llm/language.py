@@ -22,6 +22,7 @@ ORDER = 5
 DEVIATIONS = 6.0            # a text further above the mean is rejected
 LEAST_TEXTS = 30            # a language with fewer measured texts shares the spread of all languages
 UNKNOWN = "und"
+SLICE = 2 << 20             # bytes of text at a time; the arrays over them take about 40 times as much
 
 
 class CharacterModel:
@@ -77,7 +78,7 @@ def _grams(vocabulary: pa.Array):
 
 def _counted(batches):
     """N-grams of each language, counted apart for two halves of the texts: ``(lang, gram, n0, n1)``."""
-    for batch in slices(batches):
+    for batch in slices(batches, most_bytes=SLICE):
         words = folded_words(batch.column("text"))
         if not len(words.codes):
             continue
@@ -157,7 +158,7 @@ def _usual_entropies(labelled: DataFrame, halves: dict[str, list[CharacterModel
     shared = labelled.sparkSession.sparkContext.broadcast(halves)
 
     def measured(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE):
             groups = pa.Table.from_batches([batch]).group_by(["lang", "half"]).aggregate([("text", "list")])
             for lang, half, texts in zip(*(groups.column(c).to_pylist() for c in ("lang", "half", "text_list"))):
                 model = shared.value.get(lang, (None, None))[1 - half]
@@ -214,7 +215,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE):
             names, score, accepted = shared.value.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
                                              names=["doc_id", "lang_pred", "score", "accepted"])
@@ -229,7 +230,7 @@ def accepted_documents(docs: DataFrame, model: LanguageModel | None) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE):
             yield batch.filter(pa.array(shared.value.predict(batch.column("text"))[2]))
 
     return docs.mapInArrow(run, docs.schema)

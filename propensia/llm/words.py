@@ -6,6 +6,7 @@ is a few array operations, and each distinct word of a batch is hashed once.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,11 +29,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker lives on after its task, beside those of later tasks, and
+    would otherwise keep about 150 MB that it no longer uses.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # only some systems have it
+    if trim:
+        trim(0)
+
+
 def slices(batches, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows of about ``most_bytes`` of text; a longer text stands alone.
 
     This bounds the memory of the flat arrays whatever the number of rows in a batch.
     """
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -42,6 +56,7 @@ def slices(batches, column: str = "text", most_bytes: int = 4 << 20) -> Iterator
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    release_memory()
 
 
 class Words:
