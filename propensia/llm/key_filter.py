@@ -29,12 +29,21 @@ class KeyFilter:
         return (self.bits[at >> 6] >> (at & 63) & 1).astype(bool)
 
 
-def with_known_keys(rows: DataFrame, column: str, known: KeyFilter) -> DataFrame:
-    """The rows whose key may be known, picked before anything is shuffled."""
+def _picked(rows: DataFrame, column: str, known: KeyFilter, wanted: bool) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(known)    # of fixed size
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.holds(batch.column(column).to_numpy())))
+            yield batch.filter(pa.array(shared.value.holds(batch.column(column).to_numpy()) == wanted))
 
     return rows.mapInArrow(run, rows.schema)
+
+
+def with_known_keys(rows: DataFrame, column: str, known: KeyFilter) -> DataFrame:
+    """The rows whose key may be known, picked before anything is shuffled."""
+    return _picked(rows, column, known, True)
+
+
+def without_known_keys(rows: DataFrame, column: str, known: KeyFilter) -> DataFrame:
+    """All other rows; their keys certainly aren't known."""
+    return _picked(rows, column, known, False)

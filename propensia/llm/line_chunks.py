@@ -10,6 +10,10 @@ Chunks are counted over the whole corpus.  Of a chunk that occurs more than once
 stays.  The others go if they are equal to it byte for byte, together with the line before and the line
 after where these are equal too.  Since no two lines in a row are without a chunk, this reaches
 the ends of a passage.
+
+A document's chunks are sifted before they are joined to their first occurrences: with all the lines that
+they could take along, they must have enough words for a passage.  The texts of documents without such chunks
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensia.llm.key_filter import KeyFilter, with_known_keys
+from propensia.llm.key_filter import KeyFilter, with_known_keys, without_known_keys
 from propensia.llm.words import STEP, mix, slices
 from propensia.session import Scratch
 
@@ -129,14 +133,45 @@ def _neighbours(chunk: np.ndarray, at: np.ndarray) -> list[pa.Array]:
 
 
 def _chunked(batches):
+    """The chunks of each document as lists: the first line, the hash, and the words before and up to the end of all it can take along."""
     for batch in slices(batches):
         lines = Lines([t or "" for t in batch.column("text").to_pylist()])
         some = np.flatnonzero(lines.chunk)
         row = lines.row[some]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), pa.array((some - lines.first[row]).astype(np.int32)),
-             pa.array(lines.rolling[some].view(np.int64)), *_neighbours(lines.chunk, some)],
-            names=["doc_id", "line", "chunk", "before", "after"])
+        first, end = lines.first[row], np.append(lines.first[1:], len(lines.row))[row]
+        words = np.append(0, np.cumsum(lines.words))
+        offsets = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32))
+        columns = (some - first, words[np.maximum(some - 1, first)] - words[first], words[np.minimum(some + 3, end)] - words[first])
+        line, opens, closes = (pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32))) for c in columns)
+        chunk = pa.ListArray.from_arrays(offsets, pa.array(lines.rolling[some].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), line, chunk, opens, closes],
+                                         names=["doc_id", "line", "chunk", "opens", "closes"])
+
+
+def _candidates(repeated, least_words: int):
+    """The chunks that may repeat, without those that can't be part of a passage of enough words.
+
+    A chunk that a document holds often comes with all its places, so its text is sent there once.
+    """
+    def run(batches):
+        for batch in batches:
+            row = np.repeat(np.arange(len(batch)), batch.column("chunk").value_lengths().to_numpy())
+            line, chunk, opens, closes = (batch.column(c).flatten().to_numpy() for c in ("line", "chunk", "opens", "closes"))
+            near = (row[1:] == row[:-1]) & (line[1:] == line[:-1] + 1)
+            before, after = np.append(False, near)[:len(line)], np.append(near, False)[:len(line)]
+            at = np.flatnonzero(repeated.value.holds(chunk))
+            # A chunk takes along one line on each side, so chunks up to four lines apart can make one passage.
+            begins = np.flatnonzero(np.append(True, (row[at][1:] != row[at][:-1]) | (line[at][1:] > line[at][:-1] + 4))[:len(at)])
+            ends = np.append(begins[1:], len(at))[:len(begins)]
+            at = at[np.repeat(closes[at[ends - 1]] - opens[at[begins]] >= least_words, ends - begins)]
+            sides = before * 2 + after
+            at = at[np.lexsort((line[at], sides[at], chunk[at], row[at]))]
+            new = np.append(True, np.any([c[at][1:] != c[at][:-1] for c in (row, chunk, sides)], axis=0))[:len(at)]
+            one = at[new]
+            lines = pa.ListArray.from_arrays(pa.array(np.append(np.flatnonzero(new), len(at)).astype(np.int32)), pa.array(line[at]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[one])), lines, *(pa.array(c[one]) for c in (chunk, before, after))],
+                                             names=["doc_id", "lines", "chunk", "before", "after"])
+    return run
 
 
 def _cut_out(batches):
@@ -169,14 +204,14 @@ def without_passages(texts: list[str], repeats: list[list[tuple]], least_lines:
                      least_words: int) -> list[tuple[str, int, int]]:
     """Each text without its repeated passages, their number and their characters.
 
-    ``repeats`` holds for each text the first line of each candidate chunk, and of the chunk's first
+    ``repeats`` holds for each text the first lines of each candidate chunk, and of the chunk's first
     occurrence the characters of the line before it, its own, and the text of both and the line after.
     Touching and overlapping chunks make one passage.
     """
     lines = Lines(texts)
     gone = np.zeros(len(lines.row), bool)
     for text, first, end, own in zip(texts, lines.first, np.append(lines.first[1:], len(gone)), repeats):
-        for line, lead, size, model in own:
+        for line, lead, size, model in ((line, *rest) for places, *rest in own for line in places):
             k = first + line
             start, stop = lines.start[k], lines.bare[k + 1]
             if text[start:stop] != model[lead:lead + size]:
@@ -209,7 +244,7 @@ def _cleaned(least_lines: int, least_words: int):
             some = np.flatnonzero(changed)
             own = repeats.take(pa.array(some))
             fields = own.flatten()
-            candidates = list(zip(*(fields.field(c).to_pylist() for c in ("line", "lead", "size", "model"))))
+            candidates = list(zip(*(fields.field(c).to_pylist() for c in ("lines", "lead", "size", "model"))))
             ends = np.cumsum(own.value_lengths().to_numpy())
             texts, passages, removed = [], np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             found = without_passages(batch.column("text").take(pa.array(some)).to_pylist(),
@@ -232,33 +267,43 @@ def remove_repeated_passages(docs: DataFrame, least_lines: int = LEAST_LINES,
     unchanged, except that columns of the two added names are replaced.
     doc_id must be unique; an empty table gives no rows.
     """
-    scratch = Scratch(docs.sparkSession, "line-chunks")
+    spark = docs.sparkSession
+    scratch, every = Scratch(spark, "line-chunks"), Scratch(spark, "line-chunks")
     docs = docs.drop("removed_passages", "removed_chars")
     texts = docs.select("doc_id", "text")
-    chunks = scratch.keep(texts.mapInArrow(_chunked, "doc_id long, line int, chunk long, before boolean, after boolean"))
-    repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    wanted = scratch.keep(repeated.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted")))
+    chunks = every.keep(texts.mapInArrow(
+        _chunked, "doc_id long, line array<int>, chunk array<long>, opens array<int>, closes array<int>"))
+    repeated = scratch.keep(chunks.select("doc_id", F.explode("chunk").alias("chunk")).groupBy("chunk")
+                            .agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n"))
+    known = spark.sparkContext.broadcast(KeyFilter(repeated, "chunk"))      # of fixed size
+    candidates = scratch.keep(chunks.mapInArrow(
+        _candidates(known, least_words), "doc_id long, lines array<int>, chunk long, before boolean, after boolean"))
+    every.clear()
+    wanted = scratch.keep(with_known_keys(repeated, "chunk", KeyFilter(candidates, "chunk"))
+                          .groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("chunk").alias("wanted")))
     # Few documents hold a first occurrence, so the texts of the others aren't shuffled.
     holders = with_known_keys(texts, "doc_id", KeyFilter(wanted, "doc_id"))
     models = scratch.keep(holders.join(wanted, "doc_id").mapInArrow(
         _cut_out, "chunk long, first_doc long, first_line int, lead int, size int, first_before boolean, first_after boolean, model string"))
     # A single join, so that Spark can split the rows of a very common chunk.  A chunk that shares a line with its first occurrence is no repeat.
-    # Most chunks occur once; those are left out before the join.
-    again = (with_known_keys(chunks, "chunk", KeyFilter(models, "chunk")).join(models, "chunk")
-             .where("doc_id <> first_doc or line > first_line + 1"))
+    again = (candidates.join(models, "chunk")
+             .withColumn("lines", F.expr("if(doc_id <> first_doc, lines, filter(lines, line -> line > first_line + 1))")).where("size(lines) > 0"))
     # Where both texts start a chunk at the next line too, that chunk covers the line if it is equal, so its text needn't be sent twice.
     again = again.selectExpr(
-        "doc_id", "line", "if(before and first_before, 0, lead) as lead", "size",
+        "doc_id", "lines", "if(before and first_before, 0, lead) as lead", "size",
         """substring(model, if(before and first_before, lead, 0) + 1,
                      if(before and first_before, 0, lead) + size + if(after and first_after, 0, length(model))) as model""")
-    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "lead", "size", "model")).alias(REPEATS))
+    repeats = again.groupBy("doc_id").agg(F.collect_list(F.struct("lines", "lead", "size", "model")).alias(REPEATS))
     rest = [f for f in docs.schema.fields if f.name != "text"]
-    joined = docs.select(*[f.name for f in rest], "text").join(repeats, "doc_id", "left")
+    touched = KeyFilter(candidates, "doc_id")
+    joined = with_known_keys(docs, "doc_id", touched).join(repeats, "doc_id", "left")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest),
                         "text string, removed_passages long, removed_chars long"])
-    out = joined.select(*[f.name for f in rest], "text", REPEATS).mapInArrow(
+    cleaned = joined.select(*[f.name for f in rest], "text", REPEATS).mapInArrow(
         _cleaned(least_lines, least_words), schema)
-    return out.select(*docs.columns, "removed_passages", "removed_chars")
+    whole = without_known_keys(docs, "doc_id", touched).withColumns(
+        {"removed_passages": F.lit(0).cast("long"), "removed_chars": F.lit(0).cast("long")})
+    return cleaned.select(*whole.columns).union(whole)
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from invented import prose
 from propensia.llm.host_reputation import judge_urls
 from propensia.llm.language import accepted_documents, fit_language_model, identify_language
 from propensia.llm.licences import licences_of, scan_licences, sentence_ids
-from propensia.llm.line_chunks import lines_of, remove_repeated_passages
+from propensia.llm.line_chunks import _candidates, _chunked, lines_of, remove_repeated_passages
 from propensia.llm.packing import VOCABULARY, pack_documents, piece_lengths
 from propensia.llm.personal_data import base_spans, find_personal_data, sanitise
 from propensia.llm.toxicity import fit_toxicity_model
@@ -71,6 +72,19 @@ def test_exact_copies_go_whole_wherever_they_stand(docs_of):
         assert [got[i] for i in range(len(texts))] == ["" if i % 3 == 2 else t for i, t in enumerate(texts)]
 
 
+def test_only_chunks_that_can_make_a_passage_are_joined():
+    # Texts made up for the test: one is too short for a passage, one repeats a line, one has no words.
+    texts = ["Ab cd. Ef gh. Ij kl. ", "Ab cd. " * 40, None]
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 8, 9]), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    everything = SimpleNamespace(value=SimpleNamespace(holds=lambda keys: np.ones(len(keys), bool)))
+    chunks = list(_chunked([batch]))
+    rows = [r for part in _candidates(everything, 20)(chunks) for r in part.to_pylist()]
+    assert {r["doc_id"] for r in rows} == {8}
+    assert sorted(line for r in rows for line in r["lines"]) == chunks[0].column("line").to_pylist()[1]
+    assert len(rows) < 6        # the text of a chunk is sent once for all its places
+    assert {r["doc_id"] for part in _candidates(everything, 6)(chunks) for r in part.to_pylist()} == {7, 8}
+
+
 def test_repeated_passages_against_brute_force(docs_of):
     # Texts are runs of lines from a made-up book, so each line stands in a text at most once.
     rng = random.Random(11)
