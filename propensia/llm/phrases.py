@@ -223,13 +223,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _texts(docs).mapInArrow(_words, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
+def _runs(texts: DataFrame, longest: int, frequent, most_held: int) -> DataFrame:
+    """The runs that tasks write: ``lang, size, phrase, f``, one row for each phrase that a task meets.
+
+    Almost every task meets every frequent phrase.  So there are only as many tasks as run at once,
+    however long the texts; otherwise the rows would grow with tasks times phrases.
+    """
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(_counting(longest, frequent, most_held), "lang string, size int, phrase string, f long")
+
+
 def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = 1, most_held: int = MOST_HELD) -> DataFrame:
     """``lang, size, phrase, f``: how often each phrase of two words or more occurs, if at least ``least`` times."""
     texts = _texts(docs)
     frequent = None
     if least > 1:       # two filters of fixed size; counted one by one, the hashes of a task fit in its memory
         frequent = docs.sparkSession.sparkContext.broadcast([frequent_parts(texts, size, least) for size in (2, 3)])
-    return (texts.mapInArrow(_counting(longest, frequent, most_held), "lang string, size int, phrase string, f long")
+    return (_runs(texts, longest, frequent, most_held)
             .groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 

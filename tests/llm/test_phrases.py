@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from invented import lowered
-from propensia.llm.phrases import PhraseTrie, count_phrases, mine_phrases
+from propensia.llm.phrases import PhraseTrie, _runs, count_phrases, mine_phrases
 
 
 def plain_counts(rows):
@@ -61,6 +61,14 @@ def test_full_tries_are_written_in_runs(spark, rows):
     assert got == want
 
 
+def test_rows_of_a_phrase_do_not_grow_with_the_parts_of_the_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("a b c.", "en")] * 40 * cores, "text string, lang string").repartition(10 * cores)
+    runs = _runs(docs, 5, None, 1000).collect()
+    assert len(runs) <= 3 * cores
+    assert sum(r["f"] for r in runs) == 3 * 40 * cores
+
+
 def test_trie_bursts_and_gives_back_whole_subtrees():
     rng = random.Random(1)
     phrases = [tuple(rng.randrange(6) for _ in range(rng.randint(1, 5))) for _ in range(3000)]
